@@ -181,6 +181,17 @@ def all_tables(lines: DataFrame, as_of: str | None = None, line: str = "line") -
     return {name: project(base, name, stamp) for name in TABLE_NAMES}
 
 
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Writes a table as headered CSV the warehouse loaders read back.
+
+    Times are written as ``yyyy-MM-dd HH:mm:ss`` in UTC and dates as ``yyyy-MM-dd``; fields
+    with commas, quotes or newlines are quoted with backslash escapes.
+    """
+    (df.write.mode(mode).option("header", True)
+     .option("timestampFormat", TIME_FORMAT).option("dateFormat", "yyyy-MM-dd").option("timeZone", "UTC")
+     .csv(path))
+
+
 def ddl_columns(table_name: str, warehouse: bool = False) -> str:
     """``name type, …`` for a table, with transform or warehouse column names."""
     cols = columns(table_name)
@@ -194,5 +205,5 @@ def ddl_columns(table_name: str, warehouse: bool = False) -> str:
 
 __all__ = [
     "TABLES", "TABLE_NAMES", "TIME_FORMAT", "Col", "columns", "processing_stamp", "decoded",
-    "project", "table", "all_tables", "ddl_columns",
+    "project", "table", "all_tables", "ddl_columns", "write_csv",
 ]
