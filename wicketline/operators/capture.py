@@ -141,7 +141,7 @@ def combine_polls(responses: DataFrame, index: int = 1) -> DataFrame:
         "poll_id", "captured_at",
         F.lit(True).alias("has_api"), F.lit(False).alias("has_page"),
         "api_http_ok", "api_object", "api_status", "api_has_match", "api_match_id",
-        F.to_json(match_details(F.col("api_match"))).alias("match_json"),
+        F.to_json(match_details(F.col("api_match")), {"ignoreNullFields": "false"}).alias("match_json"),
         F.lit(None).cast("boolean").alias("page_http_ok"),
         F.lit(None).cast("string").alias("run_rates_raw"),
         F.lit(None).cast("string").alias("commentary"),

@@ -13,6 +13,8 @@ many tables they feed, and the staging table cuts the lineage before the inserts
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,15 +150,28 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
         )
 
 
-def insert(converted: DataFrame, database: str, load_id: Column | str) -> None:
+def overwrite_partition(rows: DataFrame, table: str, column: str, value: str) -> None:
+    """Replaces one partition (``column = value``) of a catalog table with ``rows``.
+
+    Other partitions are untouched, so loads with different ids never remove each other's
+    rows, and repeating a load with the same id replaces its rows instead of adding them.
+    """
+    spark = rows.sparkSession
+    view = f"wicketline_rows_{uuid.uuid4().hex}"
+    rows.createOrReplaceTempView(view)
+    quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+    cols = ", ".join(f"`{c}`" for c in rows.columns)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = '{quoted}') SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def insert(converted: DataFrame, database: str, load_id: str) -> None:
     """Inserts the loaded records into their tables, replacing rows of the same load id."""
-    load_col = load_id if isinstance(load_id, Column) else F.lit(load_id)
     for table in T.TABLE_NAMES:
-        rows = converted.filter((F.col("table") == table) & F.col("loaded")).select(
-            f"{table}_row.*", load_col.cast("string").alias(LOAD_ID)
-        )
-        (rows.write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(f"`{database}`.`{table}`", overwrite=True))
+        rows = converted.filter((F.col("table") == table) & F.col("loaded")).select(f"{table}_row.*")
+        overwrite_partition(rows, f"`{database}`.`{table}`", LOAD_ID, load_id)
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:

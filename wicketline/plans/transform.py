@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.snapshot import PENDING_PREFIX
 from ..operators import tables as T
+from ..operators.loads import overwrite_partition
 from ..session import run_dir
 from ..sources.feed import snapshot_lines
 
@@ -91,9 +92,7 @@ def transform_catalog(spark: SparkSession, lines: DataFrame, database: str, as_o
     base = T.decoded(pending(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name in T.TABLE_NAMES:
-            rows = T.project(base, name, stamp).withColumn(RUN_ID, F.lit(stamp))
-            (rows.write.option("partitionOverwriteMode", "dynamic")
-             .insertInto(f"`{database}`.`{name}`", overwrite=True))
+            overwrite_partition(T.project(base, name, stamp), f"`{database}`.`{name}`", RUN_ID, stamp)
     finally:
         base.unpersist()
     return stamp
