@@ -59,11 +59,15 @@ def _writer(spark: SparkSession, out: str, folder_of: Callable[[str, int], str],
             archive_consumed(spark, out, pending_dir, archive_dir, batch_id).write.mode("overwrite").parquet(
                 os.path.join(out, "_archive_log", f"batch_id={batch_id}"))
         stamp = T.processing_stamp(datetime.now(timezone.utc))
-        base = T.decoded(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # Landed snapshot files are small, so a batch arrives as many tiny splits; packing
+        # them into at most one partition per core keeps the seven writes from producing
+        # a file per split. Larger batches keep their own, wider partitioning.
+        parallelism = spark.sparkContext.defaultParallelism
+        base = T.decoded(batch.coalesce(parallelism)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for name in T.TABLE_NAMES:
                 T.write_csv(T.project(base, name, stamp), folder_of(name, batch_id))
-            (batch.select("path").distinct().write.mode("overwrite")
+            (base.select("path").distinct().write.mode("overwrite")
              .parquet(os.path.join(out, CONSUMED, f"batch_id={batch_id}")))
         finally:
             base.unpersist()
