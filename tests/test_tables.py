@@ -131,3 +131,22 @@ def test_no_shuffle_or_python_in_projections(spark):
 def test_matches_reference_sql(spark, scale, name):
     root = data_dir(scale)
     assert diff(getattr(ST, name)(spark, root), ST.TABLE_SQL[name], root) is None
+
+
+def test_csv_round_trip_keeps_values(spark, scratch_dir):
+    from collections import Counter
+
+    from wicketline.plans import transform as TR
+    from wicketline.sources.feed import snapshot_lines
+
+    lines = snapshot_lines(spark, data_dir("odd"))
+    folders = TR.transform_csv(lines, scratch_dir, AS_OF)
+    # A rerun replaces the folders' contents instead of adding to them.
+    folders = TR.transform_csv(lines, scratch_dir, AS_OF)
+    expected = T.all_tables(TR.pending(lines), AS_OF)
+    def rows(df):
+        # Spark's CSV reader returns the quoted empty strings as nulls.
+        return Counter(tuple(None if v == "" else v for v in r) for r in df.collect())
+
+    for name, folder in folders.items():
+        assert rows(TR.read_csv_table(spark, folder, name)) == rows(expected[name]), name

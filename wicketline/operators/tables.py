@@ -185,9 +185,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes a table as headered CSV the warehouse loaders read back.
 
     Times are written as ``yyyy-MM-dd HH:mm:ss`` in UTC and dates as ``yyyy-MM-dd``; fields
-    with commas, quotes or newlines are quoted with backslash escapes.
+    with commas, quotes or newlines are quoted with backslash escapes, and outer spaces are
+    kept (the writer would trim them by default).
     """
     (df.write.mode(mode).option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", TIME_FORMAT).option("dateFormat", "yyyy-MM-dd").option("timeZone", "UTC")
      .csv(path))
 

@@ -4,8 +4,12 @@
 * ``transform_catalog``: appends to seven typed Parquet catalog tables, one partition per
   run, so that rerunning the same run replaces its own rows.
 
-Both decode the input once: the decoded lines are persisted and the seven writes read
-them, and all seven tables share one processing stamp.
+Both decode the input once. The seven tables are first written together as one typed
+Parquet table (``_typed`` under the output folder), which also cuts the lineage; each of
+the seven outputs then reads only its own columns from it. That costs one pass over the
+raw lines however large the input, where persisting the decoded lines would hold all of
+them on executor disks, and rescanning would parse them seven times. All seven tables
+share one processing stamp.
 """
 
 from __future__ import annotations
@@ -13,7 +17,6 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +35,15 @@ def pending(lines: DataFrame) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Reads a CSV folder written by these jobs back with the table's schema."""
+    """Reads a CSV folder written by these jobs back with the table's schema.
+
+    Spark's CSV reader turns the quoted empty strings the writer produces back into nulls;
+    the warehouse loaders' quoted dialect keeps them apart.
+    """
     schema = ", ".join(f"`{c.name}` {c.type}" for c in T.columns(table))
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
             .option("timestampFormat", T.TIME_FORMAT).option("timeZone", "UTC")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("recursiveFileLookup", True).csv(folder))
 
 
@@ -46,20 +54,42 @@ def table_counts(frames: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+_SEP = "__"
+
+
+def write_typed(lines: DataFrame, path: str, stamp: str) -> None:
+    """Writes all seven tables of ``lines`` as one wide typed Parquet table, in one pass.
+
+    Columns are named ``<table>__<column>``; ``read_typed`` gives one table back.
+    """
+    obj = F.col("is_object")
+    exprs = []
+    for name in T.TABLE_NAMES:
+        exprs.append(F.lit(stamp).alias(f"{name}{_SEP}Timestamp"))
+        exprs.extend(F.when(obj, c.expr()).cast(c.type).alias(f"{name}{_SEP}{c.name}") for c in T.TABLES[name])
+    T.decoded(lines).select(*exprs).write.mode("overwrite").parquet(path)
+
+
+def read_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One of the seven tables from a wide typed table written by ``write_typed``."""
+    names = [c.name for c in T.columns(table)]
+    return spark.read.parquet(path).select(*[F.col(f"`{table}{_SEP}{n}`").alias(n) for n in names])
+
+
 def transform_csv(lines: DataFrame, out: str, as_of: str | None = None) -> dict[str, str]:
     """Writes the seven tables of the pending lines as headered CSV, replacing earlier output.
 
-    Returns the folder of each table (``out/<table>``).
+    Returns the folder of each table (``out/<table>``); the typed Parquet form of all
+    seven stays in ``out/_typed``.
     """
     stamp = T.processing_stamp(as_of)
-    base = T.decoded(pending(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = os.path.join(out, "_typed")
+    write_typed(pending(lines), typed, stamp)
+    spark = lines.sparkSession
     folders = {}
-    try:
-        for name in T.TABLE_NAMES:
-            folders[name] = os.path.join(out, name)
-            T.write_csv(T.project(base, name, stamp), folders[name])
-    finally:
-        base.unpersist()
+    for name in T.TABLE_NAMES:
+        folders[name] = os.path.join(out, name)
+        T.write_csv(read_typed(spark, typed, name), folders[name])
     return folders
 
 
@@ -82,19 +112,19 @@ def create_catalog_tables(spark: SparkSession, database: str, location: str | No
         )
 
 
-def transform_catalog(spark: SparkSession, lines: DataFrame, database: str, as_of: str | None = None) -> str:
+def transform_catalog(spark: SparkSession, lines: DataFrame, database: str, work: str,
+                      as_of: str | None = None) -> str:
     """Writes the seven tables of the pending lines into the catalog tables.
 
-    The run's stamp names its partition, so a rerun with the same ``as_of`` replaces that
-    run's rows and other runs are kept. Returns the run id.
+    The lines are decoded once into a typed Parquet table under ``work``; the run's stamp
+    names its partition in each catalog table, so a rerun with the same ``as_of`` replaces
+    that run's rows and other runs are kept. Returns the run id.
     """
     stamp = T.processing_stamp(as_of)
-    base = T.decoded(pending(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name in T.TABLE_NAMES:
-            overwrite_partition(T.project(base, name, stamp), f"`{database}`.`{name}`", RUN_ID, stamp)
-    finally:
-        base.unpersist()
+    typed = os.path.join(work, "_typed")
+    write_typed(pending(lines), typed, stamp)
+    for name in T.TABLE_NAMES:
+        overwrite_partition(read_typed(spark, typed, name), f"`{database}`.`{name}`", RUN_ID, stamp)
     return stamp
 
 
@@ -103,7 +133,7 @@ def transform_to_catalog_tables(spark: SparkSession, root: str, as_of: str | Non
     work = run_dir(spark, "transform_catalog")
     database = "wicketline_" + os.path.basename(work)
     create_catalog_tables(spark, database, os.path.join(work, "catalog"))
-    transform_catalog(spark, snapshot_lines(spark, root), database, as_of)
+    transform_catalog(spark, snapshot_lines(spark, root), database, work, as_of)
     for name in T.TABLE_NAMES:
         spark.catalog.refreshTable(f"`{database}`.`{name}`")
     return table_counts({name: spark.table(f"`{database}`.`{name}`") for name in T.TABLE_NAMES})
