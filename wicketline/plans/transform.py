@@ -57,13 +57,14 @@ def table_counts(frames: dict[str, DataFrame]) -> DataFrame:
 _SEP = "__"
 
 
-def write_typed(lines: DataFrame, path: str, stamp: str) -> None:
+def write_typed(lines: DataFrame, path: str, stamp: str, keep: list[str] = ()) -> None:
     """Writes all seven tables of ``lines`` as one wide typed Parquet table, in one pass.
 
-    Columns are named ``<table>__<column>``; ``read_typed`` gives one table back.
+    Columns are named ``<table>__<column>`` (after the ``keep`` columns of the input);
+    ``read_typed`` gives one table back.
     """
     obj = F.col("is_object")
-    exprs = []
+    exprs = [F.col(k) for k in keep]
     for name in T.TABLE_NAMES:
         exprs.append(F.lit(stamp).alias(f"{name}{_SEP}Timestamp"))
         exprs.extend(F.when(obj, c.expr()).cast(c.type).alias(f"{name}{_SEP}{c.name}") for c in T.TABLES[name])

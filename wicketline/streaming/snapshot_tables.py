@@ -17,16 +17,18 @@ import os
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import tables as T
-from ..plans.transform import read_csv_table, table_counts
+from ..plans.transform import read_csv_table, read_typed, table_counts, write_typed
 from .files import move_files
 
 CONSUMED = "_consumed"
+# Files per micro-batch unless the caller says otherwise, so that one run over a large
+# backlog proceeds in bounded batches.
+DEFAULT_MAX_FILES = 10_000
 
 
 def pending_stream(spark: SparkSession, pending_dir: str, max_files: int | None = None) -> DataFrame:
@@ -60,17 +62,17 @@ def _writer(spark: SparkSession, out: str, folder_of: Callable[[str, int], str],
                 os.path.join(out, "_archive_log", f"batch_id={batch_id}"))
         stamp = T.processing_stamp(datetime.now(timezone.utc))
         # Landed snapshot files are small, so a batch arrives as many tiny splits; packing
-        # them into at most one partition per core keeps the seven writes from producing
-        # a file per split. Larger batches keep their own, wider partitioning.
+        # them into at most one partition per core keeps the writes from producing a file
+        # per split. Larger batches keep their own, wider partitioning.
         parallelism = spark.sparkContext.defaultParallelism
-        base = T.decoded(batch.coalesce(parallelism)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for name in T.TABLE_NAMES:
-                T.write_csv(T.project(base, name, stamp), folder_of(name, batch_id))
-            (base.select("path").distinct().write.mode("overwrite")
-             .parquet(os.path.join(out, CONSUMED, f"batch_id={batch_id}")))
-        finally:
-            base.unpersist()
+        typed = os.path.join(out, "_typed", f"batch_id={batch_id}")
+        # One pass over the batch: the seven tables and each line's file go to one typed
+        # Parquet table, and the seven CSV writes read their own columns from it.
+        write_typed(batch.coalesce(parallelism), typed, stamp, keep=["path"])
+        for name in T.TABLE_NAMES:
+            T.write_csv(read_typed(spark, typed, name), folder_of(name, batch_id))
+        (spark.read.parquet(typed).select("path").distinct().write.mode("overwrite")
+         .parquet(os.path.join(out, CONSUMED, f"batch_id={batch_id}")))
         batches.append(batch_id)
 
     return write_batch
@@ -83,10 +85,12 @@ def stream_tables(spark: SparkSession, pending_dir: str, out: str, checkpoint: s
     """Starts the stream from ``pending_dir`` into ``out/<table>/batch_id=<n>`` CSV folders.
 
     With ``processing_time`` (e.g. ``"1 minute"``) it runs continuously; otherwise it
-    drains what is pending (``availableNow``) and stops. ``batches`` collects the ids of
+    drains what is pending (``availableNow``, in batches of at most ``max_files`` files)
+    and stops. ``batches`` collects the ids of
     the batches this run wrote.
     """
     folder_of = folder_of or (lambda name, batch_id: os.path.join(out, name, f"batch_id={batch_id}"))
+    max_files = max_files or DEFAULT_MAX_FILES
     batches = batches if batches is not None else []
     writer = (
         pending_stream(spark, pending_dir, max_files).writeStream
