@@ -174,3 +174,16 @@ def test_ingest_stream_loads_each_version_once(spark, scratch_dir):
         (r["path"], r["modified_at"], r["rows_loaded"]) for r in expected.collect())
     assert L.read_table(spark, "ingest_test", "commentary").count() == sum(
         r["rows_loaded"] for r in report if r["target"] == "COMMENTARY")
+
+
+def test_dated_append_in_parquet_with_pinned_stamp(spark, scratch_dir):
+    lines = snapshot_lines(spark, data_dir("sf0.001"))
+    store = os.path.join(scratch_dir, "store")
+    _write_landed(lines, store)
+    out = os.path.join(scratch_dir, "out")
+    counts = _counts(STT.append_dated(spark, os.path.join(store, "landing", "pending"), out,
+                                      os.path.join(scratch_dir, "ckpt"), os.path.join(store, "landing", "done"),
+                                      "2026-01-05", as_of="2026-01-05 06:00:00", fmt="parquet"))
+    assert set(counts.values()) == {TR.pending(lines).count()}
+    stamps = spark.read.parquet(os.path.join(out, "bowler_2026-01-05")).select("Timestamp").distinct().collect()
+    assert [r[0] for r in stamps] == ["2026-01-05 06:00:00"]

@@ -53,14 +53,22 @@ def archive_consumed(spark: SparkSession, out: str, pending_dir: str, archive_di
     return move_files(consumed, pending_dir, archive_dir)
 
 
+def _write_table(df: DataFrame, path: str, fmt: str) -> None:
+    if fmt == "csv":
+        T.write_csv(df, path)
+    else:
+        df.write.mode("overwrite").format(fmt).save(path)
+
+
 def _writer(spark: SparkSession, out: str, folder_of: Callable[[str, int], str],
-            pending_dir: str, archive_dir: str | None, batches: list[int]):
+            pending_dir: str, archive_dir: str | None, batches: list[int],
+            as_of: str | None = None, fmt: str = "csv"):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if archive_dir:
             # Batches below this one have committed, so their files may leave the folder.
             archive_consumed(spark, out, pending_dir, archive_dir, batch_id).write.mode("overwrite").parquet(
                 os.path.join(out, "_archive_log", f"batch_id={batch_id}"))
-        stamp = T.processing_stamp(datetime.now(timezone.utc))
+        stamp = T.processing_stamp(as_of or datetime.now(timezone.utc))
         # Landed snapshot files are small, so a batch arrives as many tiny splits; packing
         # them into at most one partition per core keeps the writes from producing a file
         # per split. Larger batches keep their own, wider partitioning.
@@ -70,7 +78,7 @@ def _writer(spark: SparkSession, out: str, folder_of: Callable[[str, int], str],
         # Parquet table, and the seven CSV writes read their own columns from it.
         write_typed(batch.coalesce(parallelism), typed, stamp, keep=["path"])
         for name in T.TABLE_NAMES:
-            T.write_csv(read_typed(spark, typed, name), folder_of(name, batch_id))
+            _write_table(read_typed(spark, typed, name), folder_of(name, batch_id), fmt)
         (spark.read.parquet(typed).select("path").distinct().write.mode("overwrite")
          .parquet(os.path.join(out, CONSUMED, f"batch_id={batch_id}")))
         batches.append(batch_id)
@@ -81,8 +89,13 @@ def _writer(spark: SparkSession, out: str, folder_of: Callable[[str, int], str],
 def stream_tables(spark: SparkSession, pending_dir: str, out: str, checkpoint: str,
                   archive_dir: str | None = None, max_files: int | None = None,
                   folder_of: Callable[[str, int], str] | None = None,
-                  processing_time: str | None = None, batches: list[int] | None = None) -> StreamingQuery:
-    """Starts the stream from ``pending_dir`` into ``out/<table>/batch_id=<n>`` CSV folders.
+                  processing_time: str | None = None, batches: list[int] | None = None,
+                  as_of: str | None = None, fmt: str = "csv") -> StreamingQuery:
+    """Starts the stream from ``pending_dir`` into ``out/<table>/batch_id=<n>`` folders.
+
+    Tables are written as headered CSV, or in another file format named by ``fmt``
+    (``parquet``, ``json``, ...). Each micro-batch is stamped with its start time unless
+    ``as_of`` pins one stamp for the whole run.
 
     With ``processing_time`` (e.g. ``"1 minute"``) it runs continuously; otherwise it
     drains what is pending (``availableNow``, in batches of at most ``max_files`` files)
@@ -94,7 +107,7 @@ def stream_tables(spark: SparkSession, pending_dir: str, out: str, checkpoint: s
     batches = batches if batches is not None else []
     writer = (
         pending_stream(spark, pending_dir, max_files).writeStream
-        .foreachBatch(_writer(spark, out, folder_of, pending_dir, archive_dir, batches))
+        .foreachBatch(_writer(spark, out, folder_of, pending_dir, archive_dir, batches, as_of, fmt))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -116,9 +129,13 @@ def run_to_tables(spark: SparkSession, pending_dir: str, out: str, checkpoint: s
 
 
 def append_dated(spark: SparkSession, pending_dir: str, out: str, checkpoint: str, archive_dir: str,
-                 run_date: str | None = None, max_files: int | None = None) -> DataFrame:
+                 run_date: str | None = None, max_files: int | None = None,
+                 as_of: str | None = None, fmt: str = "csv") -> DataFrame:
     """Appends pending snapshots to ``out/<table>_<run date>/`` and archives consumed files.
 
+    ``fmt`` chooses the file format (headered CSV by default) and ``as_of`` pins the
+    processing stamp of the run.
+
     Files already in the dated folders are kept. Each batch writes its own sub-folder, so a
     rerun after a stop replaces rather than repeats its rows. Returns ``table_name, rows``
     appended by this run (0 when nothing was pending).
@@ -130,7 +147,8 @@ def append_dated(spark: SparkSession, pending_dir: str, out: str, checkpoint: st
     def folder_of(name: str, batch_id: int) -> str:
         return os.path.join(out, f"{name}_{run_date}", f"batch_id={batch_id}")
 
-    query = stream_tables(spark, pending_dir, out, checkpoint, archive_dir, max_files, folder_of, batches=batches)
+    query = stream_tables(spark, pending_dir, out, checkpoint, archive_dir, max_files, folder_of, batches=batches,
+                          as_of=as_of, fmt=fmt)
     query.awaitTermination()
     archive_consumed(spark, out, pending_dir, archive_dir).write.mode("overwrite").parquet(
         os.path.join(out, "_archive_log", f"run_{run_date}"))
@@ -138,9 +156,14 @@ def append_dated(spark: SparkSession, pending_dir: str, out: str, checkpoint: st
     for name in T.TABLE_NAMES:
         folders = [folder_of(name, b) for b in sorted(set(batches))]
         if folders:
-            frames[name] = read_csv_table(spark, folders[0], name)
+            def read(folder, name=name):
+                if fmt == "csv":
+                    return read_csv_table(spark, folder, name)
+                return spark.read.format(fmt).load(folder)
+
+            frames[name] = read(folders[0])
             for extra in folders[1:]:
-                frames[name] = frames[name].unionByName(read_csv_table(spark, extra, name))
+                frames[name] = frames[name].unionByName(read(extra))
         else:
             frames[name] = spark.createDataFrame([], ", ".join(f"`{c.name}` {c.type}" for c in T.columns(name)))
     return table_counts(frames)
