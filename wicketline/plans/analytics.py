@@ -278,7 +278,7 @@ def venue_scoring(spark: SparkSession, root: str) -> DataFrame:
         F.max_by("venue", F.struct("_at", "match_id")).alias("venue"),
         F.count("*").alias("matches"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("innings"),
-        (F.sum("total") / F.sum("n")).cast("double").alias("avg_runs"),
+        ratio(F.sum("total"), F.sum("n")).alias("avg_runs"),
     )
 
 
