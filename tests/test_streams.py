@@ -165,8 +165,9 @@ def test_ingest_stream_loads_each_version_once(spark, scratch_dir):
     events = _events(staged, "modified_at", os.path.join(scratch_dir, "ev"), 5)
     L.create_tables(spark, "ingest_test", os.path.join(scratch_dir, "wh"))
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    FS.ingest_stream(spark, events, "ingest_test", out, ck, max_files=2).awaitTermination()
-    FS.ingest_stream(spark, events, "ingest_test", out, ck, max_files=2).awaitTermination()
+    FS.await_all(FS.ingest_streams(spark, events, "ingest_test", out, ck, max_files=2))
+    # A restart on the same checkpoints loads nothing twice.
+    FS.await_all(FS.ingest_streams(spark, events, "ingest_test", out, ck, max_files=2))
     report = FS.read_ingest_report(spark, out).collect()
     assert len(report) == staged.count()
     expected = L.report(L.parse_staged(staged, L.STREAM_QUOTED), keys=("path", "modified_at"))

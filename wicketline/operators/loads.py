@@ -167,9 +167,12 @@ def overwrite_partition(rows: DataFrame, table: str, column: str, value: str) ->
         spark.catalog.dropTempView(view)
 
 
-def insert(converted: DataFrame, database: str, load_id: str) -> None:
-    """Inserts the loaded records into their tables, replacing rows of the same load id."""
-    for table in T.TABLE_NAMES:
+def insert(converted: DataFrame, database: str, load_id: str, tables: list[str] | None = None) -> None:
+    """Inserts the loaded records into their tables, replacing rows of the same load id.
+
+    ``tables`` limits the inserts to the tables a load feeds (all seven by default).
+    """
+    for table in tables or T.TABLE_NAMES:
         rows = converted.filter((F.col("table") == table) & F.col("loaded")).select(f"{table}_row.*")
         overwrite_partition(rows, f"`{database}`.`{table}`", LOAD_ID, load_id)
 

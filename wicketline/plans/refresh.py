@@ -7,7 +7,8 @@ Each step hands the next one files in a folder, as the deployed pipeline does:
 2. land: snapshots are appended as JSON lines under ``landing/pending``;
 3. transform: a checkpointed stream turns pending snapshots into the seven tables, as
    CSV files in the stage folders, and archives what it consumed to ``landing/done``;
-4. load: a checkpointed stream loads newly staged files into the warehouse tables.
+4. load: seven checkpointed streams, one per table's stage folder, load newly staged
+   files into the warehouse tables.
 
 All state lives in checkpoints under ``root``, so a cycle that stops part-way is resumed
 by the next one without losing or repeating rows.
@@ -58,8 +59,8 @@ def refresh_cycle(spark: SparkSession, responses: DataFrame, root: str, database
 
     L.create_tables(spark, database, os.path.join(root, "warehouse"))
     loads = os.path.join(root, "loads")
-    FS.ingest_folder_stream(spark, stage, stage_parent, database, loads,
-                            os.path.join(root, "_checkpoints", "load")).awaitTermination()
+    FS.await_all(FS.ingest_folder_streams(spark, stage, stage_parent, database, loads,
+                                          os.path.join(root, "_checkpoints", "load")))
 
     rejected = CP.read_rejected(spark, polls)
     steps = [
