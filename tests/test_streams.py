@@ -188,3 +188,35 @@ def test_dated_append_in_parquet_with_pinned_stamp(spark, scratch_dir):
     assert set(counts.values()) == {TR.pending(lines).count()}
     stamps = spark.read.parquet(os.path.join(out, "bowler_2026-01-05")).select("Timestamp").distinct().collect()
     assert [r[0] for r in stamps] == ["2026-01-05 06:00:00"]
+
+
+def test_catalog_run_replaces_its_own_rows(spark, scratch_dir):
+    lines = snapshot_lines(spark, data_dir("sf0.001"))
+    expected = TR.pending(lines).count()
+    TR.create_catalog_tables(spark, "catalog_test", os.path.join(scratch_dir, "cat"))
+    TR.transform_catalog(spark, lines, "catalog_test", os.path.join(scratch_dir, "w1"), "2026-01-05 06:00:00")
+    TR.transform_catalog(spark, lines, "catalog_test", os.path.join(scratch_dir, "w2"), "2026-01-05 06:00:00")
+    spark.catalog.refreshTable("catalog_test.bowler")
+    assert spark.table("catalog_test.bowler").count() == expected
+    TR.transform_catalog(spark, lines, "catalog_test", os.path.join(scratch_dir, "w3"), "2026-01-06 06:00:00")
+    spark.catalog.refreshTable("catalog_test.bowler")
+    assert spark.table("catalog_test.bowler").count() == 2 * expected
+    assert dict(spark.table("catalog_test.summary").dtypes)["Match_Timestamp"] == "timestamp"
+
+
+def test_failed_move_does_not_stop_the_others(spark, scratch_dir):
+    from wicketline.streaming.files import move_files
+
+    src, dst = os.path.join(scratch_dir, "pending"), os.path.join(scratch_dir, "done")
+    os.makedirs(src)
+    for name in ("a.json", "b.json"):
+        with open(os.path.join(src, name), "w") as fh:
+            fh.write("{}\n")
+    paths = [os.path.join(src, "a.json"), "/elsewhere/c.json", os.path.join(src, "missing.json"),
+             os.path.join(src, "b.json")]
+    result = {r["path"]: r for r in move_files(spark.createDataFrame([(p,) for p in paths], "path string"),
+                                               src, dst).collect()}
+    assert result[paths[0]]["moved"] and result[paths[3]]["moved"]
+    assert not result[paths[1]]["moved"] and result[paths[1]]["error"]
+    assert result[paths[2]]["error"] == "missing"
+    assert sorted(os.listdir(dst)) == ["a.json", "b.json"] and os.listdir(src) == []
