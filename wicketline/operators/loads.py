@@ -172,9 +172,13 @@ def insert(converted: DataFrame, database: str, load_id: str, tables: list[str]
 
     ``tables`` limits the inserts to the tables a load feeds (all seven by default).
     """
-    for table in tables or T.TABLE_NAMES:
+    from ..plans.concurrent import run_all
+
+    def job(table):
         rows = converted.filter((F.col("table") == table) & F.col("loaded")).select(f"{table}_row.*")
-        overwrite_partition(rows, f"`{database}`.`{table}`", LOAD_ID, load_id)
+        return lambda: overwrite_partition(rows, f"`{database}`.`{table}`", LOAD_ID, load_id)
+
+    run_all(job(table) for table in tables or T.TABLE_NAMES)
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.snapshot import PENDING_PREFIX
 from ..operators import tables as T
 from ..operators.loads import overwrite_partition
+from .concurrent import run_all
 from ..session import run_dir
 from ..sources.feed import snapshot_lines
 
@@ -87,13 +88,15 @@ def transform_csv(lines: DataFrame, out: str, as_of: str | None = None) -> dict[
     typed = os.path.join(out, "_typed")
     write_typed(pending(lines), typed, stamp)
     spark = lines.sparkSession
-    folders = {}
-    for name in T.TABLE_NAMES:
-        folders[name] = os.path.join(out, name)
-        T.write_csv(read_typed(spark, typed, name), folders[name])
+    folders = {name: os.path.join(out, name) for name in T.TABLE_NAMES}
+    run_all(_bind(T.write_csv, read_typed(spark, typed, name), folders[name]) for name in T.TABLE_NAMES)
     return folders
 
 
+def _bind(fn, *args):
+    return lambda: fn(*args)
+
+
 def transform_snapshots_csv(spark: SparkSession, root: str, as_of: str | None = None,
                             out: str | None = None) -> DataFrame:
     """Runs the CSV transform over the pending feed and reports the rows in each folder."""
@@ -124,8 +127,8 @@ def transform_catalog(spark: SparkSession, lines: DataFrame, database: str, work
     stamp = T.processing_stamp(as_of)
     typed = os.path.join(work, "_typed")
     write_typed(pending(lines), typed, stamp)
-    for name in T.TABLE_NAMES:
-        overwrite_partition(read_typed(spark, typed, name), f"`{database}`.`{name}`", RUN_ID, stamp)
+    run_all(_bind(overwrite_partition, read_typed(spark, typed, name), f"`{database}`.`{name}`", RUN_ID, stamp)
+            for name in T.TABLE_NAMES)
     return stamp
 
 

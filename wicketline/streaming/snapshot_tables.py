@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import tables as T
-from ..plans.transform import read_csv_table, read_typed, table_counts, write_typed
+from ..plans.concurrent import run_all
+from ..plans.transform import _bind, read_csv_table, read_typed, table_counts, write_typed
 from .files import move_files
 
 CONSUMED = "_consumed"
@@ -77,8 +78,8 @@ def _writer(spark: SparkSession, out: str, folder_of: Callable[[str, int], str],
         # One pass over the batch: the seven tables and each line's file go to one typed
         # Parquet table, and the seven CSV writes read their own columns from it.
         write_typed(batch.coalesce(parallelism), typed, stamp, keep=["path"])
-        for name in T.TABLE_NAMES:
-            _write_table(read_typed(spark, typed, name), folder_of(name, batch_id), fmt)
+        run_all(_bind(_write_table, read_typed(spark, typed, name), folder_of(name, batch_id), fmt)
+                for name in T.TABLE_NAMES)
         (spark.read.parquet(typed).select("path").distinct().write.mode("overwrite")
          .parquet(os.path.join(out, CONSUMED, f"batch_id={batch_id}")))
         batches.append(batch_id)
