@@ -16,7 +16,6 @@ comments are not text.
 
 from __future__ import annotations
 
-import sys
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -24,6 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from .shipping import by_value
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset(("script", "style"))
 _CELL = frozenset(("td", "th"))
@@ -122,21 +123,12 @@ def select_texts_py(body: str | None, selectors) -> list[list[str]] | None:
     return parser.texts()
 
 
-def _register_by_value():
-    try:
-        from pyspark import cloudpickle
-
-        cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    except (ImportError, ValueError, AttributeError):
-        pass
-
-
 def select_texts(body, selectors: dict[str, tuple[str, str, str]]) -> Column:
     """Struct Column with one ``array<string>`` of unstripped texts per named selector.
 
     A null body gives null arrays; a page without matches gives empty arrays.
     """
-    _register_by_value()
+    by_value(__name__)
     names = list(selectors)
     specs = tuple(tuple(selectors[n]) for n in names)
     schema = StructType([StructField(n, ArrayType(StringType())) for n in names])
