@@ -353,3 +353,20 @@ def approx_heavy_matches(spark: SparkSession, root: str, share: float = 0.01) ->
     per_match = _snapshots(spark, root).groupBy("match_id").agg(F.count("*").alias("snapshots"))
     total = F.sum("snapshots").over(Window.partitionBy())
     return per_match.withColumn("share", F.col("snapshots") / total).filter(F.col("share") >= share)
+
+
+def player_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Batting and bowling totals per player in one table, one row per role and player.
+
+    ``rate`` is the strike rate for batting and the economy for bowling; figures a role
+    does not have are null.
+    """
+    snaps = _snapshots(spark, root)
+    batting = batting_stats(snaps).select(
+        F.lit("batting").alias("role"), "player", "innings", "runs", "balls", "fours", "sixes",
+        F.col("strike_rate").alias("rate"))
+    bowling = bowling_stats(snaps).select(
+        F.lit("bowling").alias("role"), "player", "innings", "runs", "balls", "maidens", "wickets",
+        F.col("economy").alias("rate"))
+    return batting.unionByName(bowling, allowMissingColumns=True).select(
+        "role", "player", "innings", "runs", "balls", "fours", "sixes", "maidens", "wickets", "rate")

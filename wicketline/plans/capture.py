@@ -225,3 +225,18 @@ __all__ = [
     "project_match_fields", "html_select_all", "html_select_first", "extract_player_details",
     "api_page_mismatch", "selector_drift_daily", "poll_health_hourly", "http_ok",
 ]
+
+
+def combine_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The pairing of each poll's two responses: which arrived, which passed, and the outcome.
+
+    One row per poll: ``captured_at`` (latest of its rows), ``has_api`` / ``has_page``,
+    ``api_ok`` / ``page_ok`` (the source passed its checks), the picked ``match_id`` and
+    ``reason`` (null when the poll yields a snapshot).
+    """
+    polls = C.combine_polls(poll_responses(spark, root))
+    return polls.select(
+        "poll_id", "captured_at",
+        F.col("reason").isNull().alias("snapshot"),
+        F.col("reason"), F.col("match_id"),
+    )
