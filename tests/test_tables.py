@@ -5,7 +5,6 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import data_dir, diff
 from wicketline.functions import values as V
