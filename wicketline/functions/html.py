@@ -1,10 +1,10 @@
 """Text of selected elements in captured score pages, as one vectorised UDF.
 
 Pages are untidy HTML: unclosed cells, markup inside scripts, comments and entities.
-Spark has no tolerant HTML reader, so this module runs the standard library's
-tokenizer inside an Arrow-batched pandas UDF, once per page for all selectors. It
-keeps a stack of open elements and closes a table cell left open where the next cell,
-row or table ends, as HTML parsing does. Everything after the texts (stripping,
+Spark has no tolerant HTML reader, so this module tokenizes pages with one compiled
+regular expression inside an Arrow-batched pandas UDF, once per page for all selectors.
+It keeps a stack of open elements and closes a table cell left open where the next cell,
+row or table ends, as HTML parsing does; entities are decoded with the standard library. Everything after the texts (stripping,
 positions, counts) is done with built-in Spark functions.
 
 A selector is ``(tag, cls, mode)``. With mode ``token`` an element matches when its
@@ -16,7 +16,8 @@ comments are not text.
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import html
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -25,102 +26,84 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from .shipping import by_value
 
+# One token of a page: a comment, a script or style element with its raw content, an end
+# tag, a start tag with its attributes, a declaration or processing instruction, a run of
+# text, or a stray "<" (which is text).
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
+    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<![^>]*>|<\?[^>]*>"
+    r"|[^<]+|<",
+    re.S | re.I,
+)
+_CLASS = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW = frozenset(("script", "style"))
 _CELL = frozenset(("td", "th"))
+_GROUPS = ("tbody", "thead", "tfoot")
 
 
-class _Collector(HTMLParser):
-    def __init__(self, selectors):
-        super().__init__(convert_charrefs=True)
-        self.selectors = selectors
-        self.found = [[] for _ in selectors]
-        self.stack = []  # entries: [tag, [(selector, slot), ...]]
-        self.raw_depth = 0
-
-    def _matches(self, tag, attrs):
-        hits = []
-        cls = None
-        for name, value in attrs:
-            if name == "class":
-                cls = value or ""
-                break
-        if cls is None:
-            return hits
-        tokens = cls.split()
-        joined = " ".join(tokens)
-        for i, (s_tag, s_cls, mode) in enumerate(self.selectors):
-            if s_tag != tag:
-                continue
-            if mode == "whole":
-                ok = joined == s_cls
-            else:
-                ok = s_cls in tokens or joined == s_cls
-            if ok:
-                self.found[i].append([])
-                hits.append((i, len(self.found[i]) - 1))
-        return hits
-
-    def _pop_to(self, names, stop=("table",)):
-        for depth in range(len(self.stack) - 1, -1, -1):
-            tag = self.stack[depth][0]
-            if tag in names:
-                self._pop_from(depth)
-                return
-            if tag in stop:
-                return
-
-    def _pop_from(self, depth):
-        for entry in self.stack[depth:]:
-            if entry[0] in _RAW:
-                self.raw_depth -= 1
-        del self.stack[depth:]
-
-    def handle_starttag(self, tag, attrs):
-        if tag in _CELL:
-            self._pop_to(_CELL)
-        elif tag == "tr":
-            self._pop_to(("tr",))
-        elif tag in ("tbody", "thead", "tfoot"):
-            self._pop_to(("tbody", "thead", "tfoot"))
-        hits = self._matches(tag, attrs)
-        if tag in _VOID:
+def _pop_to(stack, names) -> None:
+    """Closes the innermost open element named in ``names``, within the current table."""
+    for depth in range(len(stack) - 1, -1, -1):
+        tag = stack[depth][0]
+        if tag in names:
+            del stack[depth:]
             return
-        if tag in _RAW:
-            self.raw_depth += 1
-        self.stack.append([tag, hits])
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
-        if tag == "tr":
-            self._pop_to(("tr",))
+        if tag == "table":
             return
-        for depth in range(len(self.stack) - 1, -1, -1):
-            if self.stack[depth][0] == tag:
-                self._pop_from(depth)
-                return
 
-    def handle_data(self, data):
-        if self.raw_depth:
-            return
-        for _, hits in self.stack:
-            for i, slot in hits:
-                self.found[i][slot].append(data)
 
-    def texts(self):
-        return [["".join(parts) for parts in sel] for sel in self.found]
+def _hits(tag, attrs, selectors, found) -> list:
+    m = _CLASS.search(attrs or "")
+    if m is None:
+        return []
+    tokens = html.unescape(next(g for g in m.groups() if g is not None)).split()
+    joined = " ".join(tokens)
+    hits = []
+    for i, (s_tag, s_cls, mode) in enumerate(selectors):
+        if s_tag == tag and (joined == s_cls if mode == "whole" else (s_cls in tokens or joined == s_cls)):
+            found[i].append([])
+            hits.append((i, len(found[i]) - 1))
+    return hits
 
 
 def select_texts_py(body: str | None, selectors) -> list[list[str]] | None:
     """Texts of every element matching each selector, in document order."""
     if body is None:
         return None
-    parser = _Collector(selectors)
-    parser.feed(body)
-    parser.close()
-    return parser.texts()
+    found = [[] for _ in selectors]
+    stack = []  # open elements: (tag, [(selector, slot), ...])
+    for m in _TOKEN.finditer(body):
+        token = m.group(0)
+        if token[0] != "<" or token == "<":
+            if stack:
+                text = html.unescape(token)
+                for _, hits in stack:
+                    for i, slot in hits:
+                        found[i][slot].append(text)
+        elif m.group(2):
+            tag = m.group(2).lower()
+            if tag == "tr":
+                _pop_to(stack, ("tr",))
+            else:
+                for depth in range(len(stack) - 1, -1, -1):
+                    if stack[depth][0] == tag:
+                        del stack[depth:]
+                        break
+        elif m.group(3):
+            tag = m.group(3).lower()
+            if tag in _CELL:
+                _pop_to(stack, _CELL)
+            elif tag == "tr":
+                _pop_to(stack, ("tr",))
+            elif tag in _GROUPS:
+                _pop_to(stack, _GROUPS)
+            hits = _hits(tag, m.group(4), selectors, found)
+            if tag not in _VOID:
+                stack.append((tag, hits))
+    return [["".join(parts) for parts in sel] for sel in found]
 
 
 def select_texts(body, selectors: dict[str, tuple[str, str, str]]) -> Column:
