@@ -149,3 +149,12 @@ def test_csv_round_trip_keeps_values(spark, scratch_dir):
 
     for name, folder in folders.items():
         assert rows(TR.read_csv_table(spark, folder, name)) == rows(expected[name]), name
+
+
+def test_members_decode_on_their_own_when_one_is_malformed(spark):
+    # Made-up line: an object whose match_details is a string.
+    lines = _lines(spark, '{"match_details": "oops", "player_details": {"0": "A Bat", "1": "12"}}')
+    tables = T.all_tables(lines, AS_OF)
+    batter = tables["batsmen"].first()
+    assert (batter["Batsmen_Name"], batter["Runs"], batter["Team_A_Over"]) == ("A Bat", 12, None)
+    assert all(v is None for v in tuple(tables["summary"].first())[1:])

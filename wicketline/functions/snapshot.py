@@ -55,9 +55,25 @@ DONE_PREFIX = "landing/done/"
 
 
 def decode(line) -> Column:
-    """Decodes snapshot text into ``struct<match_details, player_details, _corrupt_record>``."""
+    """Decodes snapshot text into ``struct<match_details, player_details, _corrupt_record>``.
+
+    A JSON object whose members do not have the expected shape (say ``match_details`` is
+    a string) fails the one-pass decode; only for such lines, each member is decoded on its
+    own, so a usable ``player_details`` is not lost with a broken ``match_details``.
+    """
     line = F.col(line) if isinstance(line, str) else line
-    return F.from_json(line, SNAPSHOT_SCHEMA, _JSON_OPTIONS)
+    primary = F.from_json(line, SNAPSHOT_SCHEMA, _JSON_OPTIONS)
+    loose = F.from_json(line, _LOOSE_SCHEMA, _JSON_OPTIONS)
+    members = F.struct(
+        F.from_json(loose["match_details"], MATCH_SCHEMA).alias("match_details"),
+        F.from_json(loose["player_details"], MapType(StringType(), StringType())).alias("player_details"),
+        primary[CORRUPT].alias(CORRUPT),
+    )
+    # The member-wise decode appears only inside the branch for failed lines, so lines that
+    # decode in one pass (nearly all) never pay for a second parse.
+    not_object = loose.isNull() | loose[CORRUPT].isNotNull()
+    return F.when(primary.isNull() | primary[CORRUPT].isNull(), primary).otherwise(
+        F.when(not_object, primary).otherwise(members))
 
 
 def is_json_object(line, decoded) -> Column:
