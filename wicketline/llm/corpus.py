@@ -35,6 +35,14 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def short(df: DataFrame, most: int = 500_000) -> DataFrame:
+    """A written table of few narrow rows, marked for broadcast if it has at most ``most``.
+
+    A larger one is left to a sort-merge join.
+    """
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema given as in SQL."""
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -116,13 +116,15 @@ def families(sets: DataFrame) -> DataFrame:
     The order of shingles: a fixed part of all hashes first, by how many documents have them, then
     the others by hash. So only that part has to be counted.
     """
-    postings = sets.select("doc_id", "first", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    postings = sets.select("doc_id", F.explode("tokens").alias("token"))
     # A shingle that only one document has can link nothing, but takes a place in its prefix.
     shared = corpus.saved(postings.groupBy("token").count().filter("count > 1"), "shingle_join")
+    places = sets.select("doc_id", (F.col("first") - F.size("tokens")).alias("left"))
     prefixes = (
-        postings.join(shared, "token").groupBy("doc_id", "first", "size")
+        postings.join(shared, "token").groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("count", "token"))).alias("found"))
-        .withColumn("left", F.col("first") - F.col("size") + F.size("found"))
+        .join(places, "doc_id")
+        .withColumn("left", F.col("left") + F.size("found"))
         .filter("left > 0")
         .select("doc_id", F.explode(F.slice("found", F.lit(1), F.col("left"))).alias("found"))
         .select("doc_id", "found.token")
@@ -145,8 +147,8 @@ def join(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     Rows that share a ``doc_id`` count as one document; a null ``doc_id`` stays null.
     """
     texts = docs.select("doc_id", corpus.text_or_empty().alias("text"))
-    # Twice the longest prefix, so that there is a choice of rare shingles.
-    counted = np.uint64(min(2 * (100 - percent) + 5, 100) * (2**64 // 100) - 1)
+    # More than the longest prefix, so that there is a choice of rare shingles.
+    counted = np.uint64(min(3 * (100 - percent) // 2 + 3, 100) * (2**64 // 100) - 1)
     shinglers: list[Shingler] = []
 
     def summarize(batch: pa.RecordBatch) -> dict[str, list]:
@@ -170,14 +172,22 @@ def join(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         rows.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class")), "shingle_join"
     )
     # Sets too small to differ from a similar one are only similar to equal ones.
-    large = rows.filter(F.col("first") > 1).join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
-    members = corpus.saved(families(large.dropDuplicates(["doc_id"])), "shingle_join")
+    large = rows.filter("first > 1").select("doc_id", "first", "digest", "tokens")
+    copies = corpus.saved(
+        large.select("doc_id", "digest").join(classes, "digest").groupBy("doc_id")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("class").alias("class")).filter("rows > 1 or doc_id != class")
+        .select("doc_id", "class", "rows"),
+        "shingle_join",
+    )
+    single = large.join(corpus.short(copies.select("doc_id")), "doc_id", "left_anti")
+    repeated = large.join(corpus.short(copies.filter("doc_id = class").select("doc_id")), "doc_id", "left_semi")
+    members = corpus.saved(families(single.unionByName(repeated.dropDuplicates(["doc_id"])).filter("doc_id is not null")), "shingle_join")
     blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select(
+    members = corpus.saved(members.select(
         "doc_id", "family", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
+    ), "shingle_join")
     schema = corpus.arrow_schema("a bigint, b bigint")
 
     def link(family: pa.Table) -> pa.Table:
@@ -186,7 +196,7 @@ def join(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         found = list(similar([shingle(t.as_py()) for t in family["text"]], family["block"].to_numpy(), percent))
         return pa.table([[ids[x] for x, _ in found], [ids[y] for _, y in found]], schema=schema)
 
-    links = texts.join(members, "doc_id").groupBy("family", "low", "high").applyInArrow(link, "a bigint, b bigint")
+    links = texts.join(corpus.short(members), "doc_id").groupBy("family", "low", "high").applyInArrow(link, "a bigint, b bigint")
     linked = components(corpus.saved(links, "shingle_join"))
     classes = corpus.saved(
         classes.join(linked, classes["class"] == linked["node"], "left")

@@ -147,12 +147,22 @@ def repeated(texts: DataFrame, length: int) -> DataFrame:
             # The common part is a whole window.
             return spans.unionByName(rows.join(sizes, "key").filter("alone").select("doc", "start", "stop"))
         small = rows.join(sizes.filter(F.col("n") <= GROUP).select("key"), "key")
-        spans = spans.unionByName(small.groupBy("key").applyInArrow(sort, SPAN))
+        spans = spans.unionByName(corpus.saved(small.groupBy("key").applyInArrow(sort, SPAN), "substrings"))
         large = sizes.filter(F.col("n") > GROUP).select("key")
         if large.isEmpty():
             return spans
         half = (more + 1) // 2
         rest, large = more - half, rows.join(large, "key")
+        # Rows with the same bytes all around settle each other, and one of them goes on for all.
+        same = ["key", "back", "forth"]
+        kinds = corpus.saved(large.groupBy(*same).agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "start", "stop", "alone")).alias("first")), "substrings")
+        spans = spans.unionByName(corpus.saved(
+            large.filter("alone").join(kinds.filter("n > 1").select(same), same).select(
+                "doc", (F.col("start") - F.length("back")).alias("start"), (F.col("stop") + F.length("forth")).alias("stop")),
+            "substrings",
+        ))
+        large = kinds.select(*same, "first.*", "n").withColumn("alone", F.col("alone") & (F.col("n") == 1))
         before, after = F.substring("back", 1, half), F.substring("forth", 1, half)
         rows = corpus.saved(
             large.filter(F.length("back") >= half).select(
