@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from helpers import data_dir
 from wicketline.operators import loads as L
 from wicketline.sources import staged as ST
+from wicketline.sources.feed import staged_files
 from wicketline.plans import staging
 
 # Made-up staged file covering the dialect edge cases, with a byte-order mark and CR-LF.
@@ -50,6 +51,24 @@ def test_header_only_and_empty_files(spark):
 
 # ---- a plain-Python loader following the same rules, used as the reference ----
 
+def test_quotes_open_only_at_the_start_of_a_field(spark):
+    content = 'h1,h2\n5" tall,a\n"x\\\ny","b"\n "q, r" ,"open\nc,"d\\"e"\n'
+    frame = spark.createDataFrame([("p", content)], "path string, content string")
+    rows = ST.records(frame, ST.QUOTED, keep=["path"]).orderBy("record_no").collect()
+    assert [r.fields for r in rows] == _py_quoted(content)
+    assert [r.fields for r in rows][:2] == [['5" tall', "a"], ["x\ny", "b"]]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quoted_dialect_equals_a_reader_in_python(spark, scale):
+    files = staged_files(spark, data_dir(scale))
+    expected = {(r.path, r.modified_at): _py_quoted(r.content) for r in files.collect()}
+    found = {key: [] for key in expected}
+    for r in ST.records(files, ST.QUOTED).orderBy("path", "modified_at", "record_no").collect():
+        found[r.path, r.modified_at].append(r.fields)
+    assert found == expected
+
+
 def _py_plain(content):
     text = content.removeprefix("\ufeff").replace("\r\n", "\n")
     lines = text.split("\n")

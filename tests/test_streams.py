@@ -120,14 +120,51 @@ def test_dedupe_stream_equals_batch(spark, scratch_dir):
     events = _events(snapshot_lines(spark, root), "landed_at", os.path.join(scratch_dir, "ev"), 6)
     out = os.path.join(scratch_dir, "out")
     FS.dedupe_stream(spark, events, out, os.path.join(scratch_dir, "ck"), max_files=1).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("file_name", "line", "first_landed_at").collect())
+    got = sorted(tuple(r) for r in FS.read_first_landings(spark, out).collect())
+    assert spark.read.parquet(out).count() == len(got)
     expected = sorted(tuple(r) for r in feed_quality.dedupe_snapshots(spark, root).select(
         "file_name", "line", "first_landed_at").collect())
     assert got == expected
 
 
-def test_window_counts_stream_equals_batch(spark, scratch_dir):
-    root = data_dir("sf0.01")
+def test_name_that_lands_twice_is_read_and_archived_twice(spark, scratch_dir):
+    pending, done = os.path.join(scratch_dir, "pending"), os.path.join(scratch_dir, "done")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    os.makedirs(pending)
+    landings = ['{"match_details": {"match_id": %d}}' % n for n in (1, 2, 3)]
+
+    def land(line):
+        with open(os.path.join(pending, "snap_2025-10-01_00-00-00.json"), "w") as file:
+            file.write(line + "\n")
+
+    land(landings[0])
+    STT.stream_tables(spark, pending, out, ckpt).awaitTermination()
+    # The second file lands after the first was read and before it could be archived.
+    land(landings[1])
+    later = os.stat(pending).st_mtime + 5
+    os.utime(os.path.join(pending, "snap_2025-10-01_00-00-00.json"), (later, later))
+    STT.archive_consumed(spark, out, pending, done).collect()
+    STT.run_to_tables(spark, pending, out, ckpt, done)
+    land(landings[2])
+    rows = _counts(STT.run_to_tables(spark, pending, out, ckpt, done))
+    assert rows == {name: 3 for name in rows}
+    assert not any(files for _, _, files in os.walk(pending))
+    kept = [open(os.path.join(d, f)).read().strip() for d, _, fs in os.walk(done) for f in fs if f.endswith(".json")]
+    assert sorted(kept) == landings[1:]
+
+
+def test_late_copy_read_first_gives_the_earliest_landing(spark, scratch_dir):
+    events, out = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "out")
+    rows = [("a", "2025-10-02 05:00:00", "x"), ("a", "2025-10-02 00:00:00", "x"), ("b", "2025-10-02 01:00:00", "x")]
+    frame = spark.createDataFrame(rows, "file_name string, at string, line string")
+    frame.selectExpr("file_name", "timestamp(at) landed_at", "line").coalesce(1).write.parquet(events)
+    FS.dedupe_stream(spark, events, out, os.path.join(scratch_dir, "ck")).awaitTermination()
+    assert sorted((r.file_name, r.first_landed_at.hour) for r in FS.read_first_landings(spark, out).collect()) == [("a", 0), ("b", 1)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_window_counts_stream_equals_batch(spark, scratch_dir, scale):
+    root = data_dir(scale)
     lines = snapshot_lines(spark, root)
     events = _events(lines, "landed_at", os.path.join(scratch_dir, "ev"), 6)
     out = os.path.join(scratch_dir, "out")
@@ -204,6 +241,12 @@ def test_catalog_run_replaces_its_own_rows(spark, scratch_dir):
     assert dict(spark.table("catalog_test.summary").dtypes)["Match_Timestamp"] == "timestamp"
 
 
+def _with_times(spark, paths):
+    times = [os.stat(p).st_mtime_ns // 1_000_000 if os.path.exists(p) else 0 for p in paths]
+    return spark.createDataFrame(list(zip(paths, times)), "path string, ms bigint").selectExpr(
+        "path", "timestamp_millis(ms) modified_at")
+
+
 def test_failed_move_does_not_stop_the_others(spark, scratch_dir):
     from wicketline.streaming.files import move_files
 
@@ -214,7 +257,7 @@ def test_failed_move_does_not_stop_the_others(spark, scratch_dir):
             fh.write("{}\n")
     paths = [os.path.join(src, "a.json"), "/elsewhere/c.json", os.path.join(src, "missing.json"),
              os.path.join(src, "b.json")]
-    result = {r["path"]: r for r in move_files(spark.createDataFrame([(p,) for p in paths], "path string"),
+    result = {r["path"]: r for r in move_files(_with_times(spark, paths),
                                                src, dst).collect()}
     assert result[paths[0]]["moved"] and result[paths[3]]["moved"]
     assert not result[paths[1]]["moved"] and result[paths[1]]["error"]

@@ -126,4 +126,5 @@ def select_texts(body, selectors: dict[str, tuple[str, str, str]]) -> Column:
         return pd.DataFrame(columns)
 
     body = F.col(body) if isinstance(body, str) else body
-    return _select(body)
+    # Spark would otherwise repeat the parse wherever the result is used or filtered on.
+    return _select.asNondeterministic()(body)

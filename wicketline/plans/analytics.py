@@ -351,8 +351,9 @@ def approx_heavy_matches(spark: SparkSession, root: str, share: float = 0.01) ->
     the cost of an approximation; the threshold is applied against the exact total.
     """
     per_match = _snapshots(spark, root).groupBy("match_id").agg(F.count("*").alias("snapshots"))
-    total = F.sum("snapshots").over(Window.partitionBy())
-    return per_match.withColumn("share", F.col("snapshots") / total).filter(F.col("share") >= share)
+    total = per_match.agg(F.sum("snapshots").alias("total"))
+    shares = per_match.join(F.broadcast(total)).withColumn("share", F.col("snapshots") / F.col("total"))
+    return shares.filter(F.col("share") >= share).drop("total")
 
 
 def player_stats(spark: SparkSession, root: str) -> DataFrame:

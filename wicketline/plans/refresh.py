@@ -60,7 +60,9 @@ def refresh_cycle(spark: SparkSession, responses: DataFrame, root: str, database
     L.create_tables(spark, database, os.path.join(root, "warehouse"))
     loads = os.path.join(root, "loads")
     FS.await_all(FS.ingest_folder_streams(spark, stage, stage_parent, database, loads,
-                                          os.path.join(root, "_checkpoints", "load")))
+                                          os.path.join(root, "_checkpoints", "load"),
+                                          # The transform encloses fields in quotes for every table.
+                                          quoted_tables=T.TABLE_NAMES))
 
     rejected = CP.read_rejected(spark, polls)
     steps = [

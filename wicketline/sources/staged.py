@@ -22,12 +22,13 @@ PLAIN = "plain"
 QUOTED = "quoted"
 NULL_TOKENS = ["", "NULL", "null"]
 
-# One record of the quoted dialect and its line end: quoted runs (with escapes), a stray
-# quote or runs of other characters, up to an unquoted newline. Possessive quantifiers
-# keep the regex engine from backtracking over long fields.
-_RECORD = r'((?:"(?:[^"\\]++|\\.)*+"|"|[^"\n]++)*+)\n'
-# One field of the quoted dialect after its leading comma: quoted (then spaces) or plain.
-_FIELD = r',([ \t]*+(?:"(?:[^"\\]++|\\.)*+"[ \t]*+|[^,]*+))'
+# One field of the quoted dialect: enclosed (with escapes, over any line ends) or plain. A quote
+# opens only at the start of a field; elsewhere, or without a closing one, it is data.
+# Possessive quantifiers keep the regex engine from backtracking over long fields.
+_ANY_FIELD = r'(?:[ \t]*+"(?:[^"\\]++|\\[\s\S])*+"[ \t]*+(?=[,\n])|[^,\n]*+)'
+_RECORD = rf'({_ANY_FIELD}(?:,{_ANY_FIELD})*+)\n'
+# The same after its leading comma, in a record cut out of its file.
+_FIELD = r',([ \t]*+"(?:[^"\\]++|\\[\s\S])*+"[ \t]*+(?=,|$)|[^,]*+)'
 _QUOTED_FIELD = r'(?s)^[ \t]*"(.*)"[ \t]*$'
 
 
@@ -93,23 +94,3 @@ def records(staged: DataFrame, dialect: str, keep: list[str] = ("path", "modifie
     return exploded.select(
         *keep, (F.col("pos") + 1).cast("int").alias("record_no"), fields(F.col("record")).alias("fields")
     )
-
-
-def records_by_dialect(staged: DataFrame, dialect: Column, keep: list[str] = ("path", "modified_at")) -> DataFrame:
-    """Like ``records`` with the dialect chosen per file by a Column (``plain`` or ``quoted``)."""
-    is_quoted = dialect == QUOTED
-    recs = F.when(is_quoted, quoted_records("content")).otherwise(plain_records("content"))
-    exploded = staged.select(*keep, is_quoted.alias("_quoted"), F.posexplode(recs).alias("pos", "record"))
-    fields = F.when(F.col("_quoted"), quoted_fields(F.col("record"))).otherwise(plain_fields(F.col("record")))
-    return exploded.select(
-        *keep, F.col("_quoted").alias("quoted"),
-        (F.col("pos") + 1).cast("int").alias("record_no"), fields.alias("fields"),
-    )
-
-
-def latest_versions(staged: DataFrame) -> DataFrame:
-    """The latest upload (greatest ``modified_at``) of each staged path."""
-    latest = staged.groupBy("path").agg(
-        F.max_by(F.struct("modified_at", "content"), "modified_at").alias("v")
-    )
-    return latest.select("path", "v.modified_at", "v.content")

@@ -9,7 +9,7 @@ is reached through ``pyarrow.fs``, which serves local folders, HDFS and cloud st
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.shipping import by_value
@@ -21,6 +21,8 @@ def as_uri(path: str) -> str:
     """A path or Spark file URI as a URI that ``pyarrow.fs`` accepts."""
     if path.startswith("file:///"):
         return path
+    if path.startswith(("s3a://", "s3n://")):
+        return "s3://" + path[len("s3a://"):]
     if path.startswith("file:/"):
         return "file:///" + path[len("file:/"):].lstrip("/")
     if "://" in path:
@@ -28,13 +30,31 @@ def as_uri(path: str) -> str:
     return "file://" + path
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the storage that Spark resolves it to."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def _free(fs, path: str) -> str:
+    """``path``, or the first numbered variant of it that no file has."""
+    import pyarrow.fs as pafs
+
+    folder, _, name = path.rpartition("/")
+    found, n = path, 0
+    while fs.get_file_info(found).type != pafs.FileType.NotFound:
+        n += 1
+        found = f"{folder}/{n}-{name}"
+    return found
+
+
 def _move_batches(batches, source_root: str, target_root: str):
     import pyarrow.fs as pafs
 
     src_root, dst_root = as_uri(source_root).rstrip("/"), as_uri(target_root).rstrip("/")
     for pdf in batches:
         rows = []
-        for path in pdf["path"]:
+        for path, modified_at in zip(pdf["path"], pdf["modified_at"]):
             src = as_uri(path)
             target = dst_root + src[len(src_root):] if src.startswith(src_root + "/") else None
             moved, error = False, None
@@ -43,9 +63,16 @@ def _move_batches(batches, source_root: str, target_root: str):
                     raise ValueError(f"{path} is not under {source_root}")
                 fs, src_path = pafs.FileSystem.from_uri(src)
                 _, dst_path = pafs.FileSystem.from_uri(target)
-                if fs.get_file_info(src_path).type == pafs.FileType.NotFound:
+                info = fs.get_file_info(src_path)
+                if info.type == pafs.FileType.NotFound:
                     error = "missing"
+                elif info.mtime_ns // 1_000_000 != modified_at:
+                    folder, _, name = src_path.rpartition("/")
+                    fs.create_dir(f"{folder}/landed-{info.mtime_ns}", recursive=True)
+                    fs.move(src_path, f"{folder}/landed-{info.mtime_ns}/{name}")
+                    error = "landed again"
                 else:
+                    dst_path = _free(fs, dst_path)
                     fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
                     fs.move(src_path, dst_path)
                     moved = True
@@ -58,6 +85,9 @@ def _move_batches(batches, source_root: str, target_root: str):
 def move_files(paths: DataFrame, source_root: str, target_root: str) -> DataFrame:
     """Moves each ``path`` from under ``source_root`` to the same place under ``target_root``.
 
+    ``modified_at`` is the time of the version that was read. A file with another time landed
+    later under the same name and has not been read: it goes to a new folder beside it, for the
+    stream to find. A file already in the archive is never overwritten.
     Returns one row per path with ``moved`` and ``error`` (``missing`` when it was already
     gone, as after an earlier partial run). Lazy: nothing moves until the result is used.
     """
@@ -66,4 +96,4 @@ def move_files(paths: DataFrame, source_root: str, target_root: str) -> DataFram
     def run(batches):
         return _move_batches(batches, source_root, target_root)
 
-    return paths.select(F.col("path").cast("string")).distinct().mapInPandas(run, MOVE_SCHEMA)
+    return paths.select(F.col("path").cast("string"), F.unix_millis("modified_at").alias("modified_at")).distinct().mapInPandas(run, MOVE_SCHEMA)

@@ -4,8 +4,10 @@ New files under the pending folder are picked up in modification-time (landing)
 Each micro-batch decodes its lines once and writes the seven tables into folders named
 by the batch id, replacing what a replay of the same batch wrote before, so a stop at
 any point (even between two of the seven writes) neither loses nor repeats a line. The
-files a batch consumed are recorded with it and moved to the archive folder only after
-the batch has committed: at the start of the next batch and when the run ends.
+files a batch consumed are recorded with it, with their modification times, and moved to
+the archive folder only after the batch has committed: at the start of the next batch and
+when the run ends. A file that has landed again under a consumed name is not archived: it is
+moved to a folder of its own, where the stream finds it as a new file.
 
 The same machinery serves the periodic notebook run (``append_dated``), which appends to
 folders dated by run day and drains everything pending in one ``availableNow`` run.
@@ -24,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import tables as T
 from ..plans.concurrent import run_all
 from ..plans.transform import _bind, read_csv_table, read_typed, table_counts, write_typed
-from .files import move_files
+from .files import MOVE_SCHEMA, folder_exists, move_files
 
 CONSUMED = "_consumed"
 # Files per micro-batch unless the caller says otherwise, so that one run over a large
@@ -38,20 +40,41 @@ def pending_stream(spark: SparkSession, pending_dir: str, max_files: int | None
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(pending_dir).select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"))
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"))
 
 
 def archive_consumed(spark: SparkSession, out: str, pending_dir: str, archive_dir: str,
                      below_batch: int | None = None) -> DataFrame:
-    """Moves consumed files (of committed batches below ``below_batch``, or all) to the archive."""
+    """Moves the files of the last committed batch (below ``below_batch``, if given) to the archive.
+
+    Earlier batches' files were moved when the next one began, so the work of a batch does not
+    grow with the age of the stream.
+    """
+    consumed_dir = os.path.join(out, CONSUMED)
+    if below_batch == 0 or not folder_exists(spark, consumed_dir):
+        return spark.createDataFrame([], MOVE_SCHEMA)
+    consumed = spark.read.schema("path string, modified_at timestamp, batch_id bigint").parquet(consumed_dir)
+    if below_batch is None:
+        below_batch = (consumed.agg(F.max("batch_id")).first()[0] or 0) + 1
+    return move_files(consumed.filter(F.col("batch_id") == below_batch - 1), pending_dir, archive_dir)
+
+
+def set_relanded_apart(spark: SparkSession, out: str, pending_dir: str) -> None:
+    """Gives files that landed under an already consumed name a new path.
+
+    A file stream never reads a path twice, so without this they would wait forever. Only
+    files still pending are listed; their contents are not read.
+    """
     consumed_dir = os.path.join(out, CONSUMED)
-    try:
-        consumed = spark.read.parquet(consumed_dir)
-    except Exception:  # nothing consumed yet
-        return spark.createDataFrame([], "path string, target string, moved boolean, error string")
-    if below_batch is not None:
-        consumed = consumed.filter(F.col("batch_id") < below_batch)
-    return move_files(consumed, pending_dir, archive_dir)
+    if not folder_exists(spark, consumed_dir) or not folder_exists(spark, pending_dir):
+        return
+    plain = F.regexp_replace("path", "^file:/+", "file:///").alias("path")
+    consumed = spark.read.schema("path string, modified_at timestamp").parquet(consumed_dir).select(plain, "modified_at")
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pending_dir)
+             .select(plain, F.col("modificationTime").alias("modified_at")))
+    again = found.join(consumed, ["path", "modified_at"], "left_anti").join(consumed, "path", "left_semi")
+    move_files(again.select("path", F.timestamp_millis(F.lit(0)).alias("modified_at")), pending_dir, pending_dir).collect()
 
 
 def _write_table(df: DataFrame, path: str, fmt: str) -> None:
@@ -70,17 +93,13 @@ def _writer(spark: SparkSession, out: str, folder_of: Callable[[str, int], str],
             archive_consumed(spark, out, pending_dir, archive_dir, batch_id).write.mode("overwrite").parquet(
                 os.path.join(out, "_archive_log", f"batch_id={batch_id}"))
         stamp = T.processing_stamp(as_of or datetime.now(timezone.utc))
-        # Landed snapshot files are small, so a batch arrives as many tiny splits; packing
-        # them into at most one partition per core keeps the writes from producing a file
-        # per split. Larger batches keep their own, wider partitioning.
-        parallelism = spark.sparkContext.defaultParallelism
         typed = os.path.join(out, "_typed", f"batch_id={batch_id}")
         # One pass over the batch: the seven tables and each line's file go to one typed
         # Parquet table, and the seven CSV writes read their own columns from it.
-        write_typed(batch.coalesce(parallelism), typed, stamp, keep=["path"])
+        write_typed(batch, typed, stamp, keep=["path", "modified_at"])
         run_all(_bind(_write_table, read_typed(spark, typed, name), folder_of(name, batch_id), fmt)
                 for name in T.TABLE_NAMES)
-        (spark.read.parquet(typed).select("path").distinct().write.mode("overwrite")
+        (spark.read.parquet(typed).select("path", "modified_at").distinct().write.mode("overwrite")
          .parquet(os.path.join(out, CONSUMED, f"batch_id={batch_id}")))
         batches.append(batch_id)
 
@@ -106,6 +125,7 @@ def stream_tables(spark: SparkSession, pending_dir: str, out: str, checkpoint: s
     folder_of = folder_of or (lambda name, batch_id: os.path.join(out, name, f"batch_id={batch_id}"))
     max_files = max_files or DEFAULT_MAX_FILES
     batches = batches if batches is not None else []
+    set_relanded_apart(spark, out, pending_dir)
     writer = (
         pending_stream(spark, pending_dir, max_files).writeStream
         .foreachBatch(_writer(spark, out, folder_of, pending_dir, archive_dir, batches, as_of, fmt))
