@@ -32,8 +32,8 @@ SHARD_CHARS, SHARD_PIECES = 8_000_000, 4_000
 #: BM25's saturation and length weight, and how many of a seed's rarest tokens are looked up.
 SATURATION, LENGTH_WEIGHT, QUERY_TERMS = 1.2, 0.75, 12
 #: Words whose ids a task remembers, about 150 bytes each.
-REMEMBERED = 1_500_000
-PORTION = 4_000_000
+REMEMBERED = 300_000
+PORTION = 1_000_000
 #: Characters that Python splits at but the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
