@@ -19,17 +19,21 @@ from ..sources.feed import poll_responses
 PENDING = "landing/pending/"
 
 
-def land_snapshots(responses: DataFrame, out: str, landed_at: datetime | None = None, index: int = 1) -> None:
+def land_snapshots(responses: DataFrame, out: str, landed_at: datetime | None = None, index: int = 1,
+                   known_polls: DataFrame | None = None) -> None:
     """Captures snapshots from responses and writes them, with the rejected polls, in one pass.
 
     ``out/outcome=snapshot`` holds one row per landed snapshot, shaped like the landing
     store: ``file_name`` (``landing/pending/snap_<capture second>.json``), ``landed_at``,
     ``line`` (the JSON snapshot) plus ``poll_id``, ``captured_at`` and ``cell_count``.
     ``out/outcome=rejected`` holds ``poll_id``, ``captured_at`` and ``reason``.
-    Overwrites ``out``, so a rerun replaces its own output.
+    Overwrites ``out``, so a rerun replaces its own output. Polls in ``known_polls(poll_id)``
+    are left out.
     """
     landed_at = landed_at or datetime.now(timezone.utc)
     polls = C.combine_polls(responses, index)
+    if known_polls is not None:
+        polls = polls.join(known_polls, "poll_id", "left_anti")
     good = F.col("reason").isNull()
     rows = polls.select(
         F.when(good, "snapshot").otherwise("rejected").alias("outcome"),
@@ -42,12 +46,25 @@ def land_snapshots(responses: DataFrame, out: str, landed_at: datetime | None =
     rows.write.mode("overwrite").partitionBy("outcome").parquet(out)
 
 
+# Given, since a capture without any poll leaves no file to infer it from.
+_POLLS = ("poll_id bigint, captured_at timestamp, reason string, file_name string, landed_at timestamp, line string, "
+          "cell_count int, outcome string")
+
+
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).filter(F.col("outcome") == "snapshot").drop("outcome", "reason")
+    return spark.read.schema(_POLLS).parquet(out).filter(F.col("outcome") == "snapshot").drop("outcome", "reason")
 
 
 def read_rejected(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).filter(F.col("outcome") == "rejected").select("poll_id", "captured_at", "reason")
+    rejected = spark.read.schema(_POLLS).parquet(out).filter(F.col("outcome") == "rejected")
+    return rejected.select("poll_id", "captured_at", "reason")
+
+
+def capture_reject_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine a capture writes: each poll without a snapshot, its last capture time and reason."""
+    out = os.path.join(run_dir(spark, "capture"), "polls")
+    land_snapshots(poll_responses(spark, root), out)
+    return read_rejected(spark, out)
 
 
 def capture_to_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

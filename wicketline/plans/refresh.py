@@ -3,8 +3,9 @@
 A scheduler (or a ``processingTime`` trigger) runs ``refresh_cycle`` every few minutes.
 Each step hands the next one files in a folder, as the deployed pipeline does:
 
-1. capture: responses become snapshots (rejected polls are kept with a reason);
-2. land: snapshots are appended as JSON lines under ``landing/pending``;
+1. capture: responses become snapshots (rejected polls are kept with a reason); polls that
+   an earlier cycle captured are left out, so running again over the same responses adds nothing;
+2. land: a checkpointed stream writes captured snapshots as JSON lines under ``landing/pending``;
 3. transform: a checkpointed stream turns pending snapshots into the seven tables, as
    CSV files in the stage folders, and archives what it consumed to ``landing/done``;
 4. load: seven checkpointed streams, one per table's stage folder, load newly staged
@@ -18,17 +19,40 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.values import strip_unicode
 from ..operators import loads as L
 from ..operators import tables as T
+from ..session import run_dir
+from ..sources.feed import poll_responses
 from ..streaming import feed_streams as FS
 from ..streaming import snapshot_tables as ST
+from ..streaming.files import folder_exists
 from . import capture as CP
 
 
+def _captured_polls(spark: SparkSession, captures: str) -> DataFrame | None:
+    """``poll_id`` of every snapshot that earlier cycles captured."""
+    if not folder_exists(spark, captures):
+        return None
+    rows = spark.read.schema("poll_id bigint, line string").option("recursiveFileLookup", True).parquet(captures)
+    return rows.filter(F.col("line").isNotNull()).select("poll_id")
+
+
+def _land(spark: SparkSession, captures: str, pending: str, checkpoint: str) -> None:
+    """Writes snapshots not yet landed under ``pending``; an interrupted batch is written anew."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").text(os.path.join(pending, f"batch_{batch_id}"))
+
+    rows = spark.readStream.schema("line string").option("recursiveFileLookup", True).parquet(captures)
+    (rows.filter(F.col("line").isNotNull()).writeStream.foreachBatch(write)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+
+
 def refresh_cycle(spark: SparkSession, responses: DataFrame, root: str, database: str,
                   run_time: datetime | None = None) -> DataFrame:
     """Runs one refresh cycle over ``responses`` and reports rows per step."""
@@ -36,10 +60,10 @@ def refresh_cycle(spark: SparkSession, responses: DataFrame, root: str, database
     cycle = run_time.strftime("%Y%m%dT%H%M%S%f")
     run_date = run_time.strftime("%Y-%m-%d")
     polls = os.path.join(root, "captures", cycle)
-    CP.land_snapshots(responses, polls, run_time)
+    CP.land_snapshots(responses, polls, run_time, known_polls=_captured_polls(spark, os.path.join(root, "captures")))
     landed = CP.read_landed(spark, polls)
     pending = os.path.join(root, "landing", "pending")
-    landed.select("line").write.mode("append").text(os.path.join(pending, cycle))
+    _land(spark, os.path.join(root, "captures"), pending, os.path.join(root, "_checkpoints", "land"))
 
     stage_parent = root
     stage = os.path.join(root, "stage")
@@ -81,3 +105,46 @@ def refresh_cycle(spark: SparkSession, responses: DataFrame, root: str, database
     for extra in steps[1:]:
         out = out.unionByName(extra)
     return out
+
+
+def _as_text(name: str, ctype: str) -> Column:
+    """A warehouse column as text: times in UTC, texts without outer white space."""
+    if ctype == "timestamp":
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return (epoch + F.make_dt_interval(secs=F.unix_seconds(name))).cast("string")
+    return strip_unicode(F.col(name)) if ctype == "string" else F.col(name).cast("string")
+
+
+def warehouse_rows(spark: SparkSession, database: str) -> DataFrame:
+    """``table_name, values`` of every warehouse row, without its processing stamp."""
+    return reduce(DataFrame.unionByName, [
+        L.read_table(spark, database, table).select(
+            F.lit(table.upper()).alias("table_name"),
+            F.array(*[_as_text(stored, ctype) for _, stored, ctype in L.warehouse_columns(table)[1:]]).alias("values"))
+        for table in T.TABLE_NAMES
+    ])
+
+
+def responses_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Every warehouse row after one refresh cycle from captured responses to an empty warehouse."""
+    work = run_dir(spark, "responses_to_warehouse")
+    database = "wicketline_" + os.path.basename(work)
+    refresh_cycle(spark, poll_responses(spark, root), work, database)
+    return warehouse_rows(spark, database)
+
+
+def refresh_cycle_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """What each of two refresh cycles over the same responses added, and what was there after it."""
+    work = run_dir(spark, "refresh_cycle_rerun")
+    database = "wicketline_" + os.path.basename(work)
+    totals = os.path.join(work, "totals")
+    for cycle in (1, 2):
+        refresh_cycle(spark, poll_responses(spark, root), work, database)
+        landed = spark.read.option("recursiveFileLookup", True).text(os.path.join(work, "landing"))
+        counted = {"snapshots": landed} | {t.upper(): L.read_table(spark, database, t) for t in T.TABLE_NAMES}
+        reduce(DataFrame.unionByName, [
+            df.agg(F.count(F.lit(1)).alias("total")).select(F.lit(cycle).alias("cycle"), F.lit(name).alias("target"), "total")
+            for name, df in counted.items()
+        ]).write.mode("append").parquet(totals)
+    before = F.lag("total", 1, 0).over(Window.partitionBy("target").orderBy("cycle"))
+    return spark.read.parquet(totals).select("cycle", "target", (F.col("total") - before).alias("added"), "total")
