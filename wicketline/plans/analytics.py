@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.snapshot import m, p
-from ..functions.values import lenient_long, overs_to_balls, ratio, scoreboard_part, strip_unicode, to_decimal
+from ..functions.values import lenient_long, overs_to_balls, parse_utc, ratio, scoreboard_part, strip_unicode, to_decimal
 from ..operators import feed as FD
 from ..sources.feed import snapshot_lines
 
@@ -53,6 +53,50 @@ def match_analytics(spark: SparkSession, root: str) -> DataFrame:
     return match_state(_snapshots(spark, root))
 
 
+def match_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Descriptive fields of each match, each from the last snapshot that has it."""
+    def text(name: str) -> Column:
+        found = strip_unicode(m(name))
+        return F.when(found != "", found)
+
+    ids = {name: lenient_long(m(name)) for name in ("series_id", "venue_id", "team_a_id", "team_b_id")}
+    texts = {name: text(name) for name in ("series", "venue", "match_type", "team_a", "team_b", "toss")}
+    fields = ids | texts | {"match_name": text("matchs"), "start_time": parse_utc(m("date_time"))}
+    order = ("match_name", "match_type", "start_time", "series_id", "series", "venue_id", "venue", "team_a_id", "team_a",
+             "team_b_id", "team_b", "toss")
+    rows = _snapshots(spark, root).select(
+        "match_id", "captured_at", "landed_at", "line", *[fields[name].alias(name) for name in order])
+    # Rows whose ordering is null take no part in max_by.
+    return rows.groupBy("match_id").agg(
+        *[F.max_by(name, F.when(F.col(name).isNotNull(), FD.recency())).alias(name) for name in order])
+
+
+def match_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Last figures of every batter and bowler seen in an innings, from all listed positions."""
+    bat = lenient_long(m("batting_team"))
+    scores = F.when(bat == lenient_long(m("team_a_id")), m("team_a_scores")).when(
+        bat == lenient_long(m("team_b_id")), m("team_b_scores"))
+
+    def listed(role: str, place: int, name: str, runs: str, balls: Column, wickets: Column) -> Column:
+        return F.struct(F.lit(role).alias("role"), F.lit(-place).alias("place"), FD.player(name).alias("player"),
+                        FD.long_cell(runs).alias("runs"), balls.alias("balls"), wickets.alias("wickets"))
+
+    none = F.lit(None).cast("long")
+    players = F.array(
+        listed("bat", 0, "0", "1", FD.long_cell("2"), none),
+        listed("bat", 1, "8", "9", FD.long_cell("10"), none),
+        listed("bowl", 0, "16", "19", overs_to_balls(p("17")), FD.long_cell("20")),
+        listed("bowl", 1, "26", "29", overs_to_balls(p("27")), FD.long_cell("30")),
+    )
+    rows = _snapshots(spark, root).filter(scores != "").select(
+        "match_id", "captured_at", "landed_at", "line", bat.alias("batting_team_id"),
+        F.size(F.split(scores, " & ")).alias("innings"), F.inline(players),
+    ).filter(F.col("player").isNotNull())
+    figures = F.max_by(F.struct("runs", "balls", "wickets"), F.struct("captured_at", "landed_at", "line", "place"))
+    keys = ["match_id", "batting_team_id", "innings", "role", "player"]
+    return rows.groupBy(*keys).agg(figures.alias("figures")).select(*keys, "figures.*")
+
+
 def _total(c: str) -> Column:
     """Sum of one figure over innings, ignoring nulls (0 when all are null)."""
     return F.coalesce(F.sum(F.col("fig")[c]), F.lit(0)).cast("long").alias(c)
