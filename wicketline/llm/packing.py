@@ -9,14 +9,17 @@ lengths are powers of two, so that nothing needs padding.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from wicketline.functions.shipping import by_value
 from wicketline.llm import corpus
@@ -32,32 +35,65 @@ SHARD_CHARS, SHARD_PIECES = 8_000_000, 4_000
 #: BM25's saturation and length weight, and how many of a seed's rarest tokens are looked up.
 SATURATION, LENGTH_WEIGHT, QUERY_TERMS = 1.2, 0.75, 12
 #: Words whose ids a task remembers, about 150 bytes each.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 PORTION = 1_000_000
 #: Characters that Python splits at but the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Words of letters and signs that stand alone, which normalization leaves as they are.
+SIMPLE = re.compile("[\x21-\x7e\xa1-\u02ff]+").fullmatch
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering words.
 
     The tokenizer never joins characters across white space, so the ids of a text are those of
-    its words in a row.
+    its words in a row. Words whose letters need no Unicode normalization are lower-cased and cut
+    into parts here, by the tokenizer's own pattern, and each different part is encoded once.
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self.parts = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = self.parts.encode_special_tokens = True
+        self.parts.normalizer = normalizers.Sequence([])
+        self.parts.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        settings = json.loads(tokenizer)
+        self.cut = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        vocabulary, suffix = self.tokenizer.get_vocab(), settings["model"]["end_of_word_suffix"]
+        #: Which ids end a part.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _learn_simple(self, words: list[str]) -> None:
+        cut = [[low] if (low := word.lower()).isalpha() else self.cut(low) for word in words]
+        parts = list(set().union(*cut))
+        ids = np.array(self.parts.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
+        stops = (np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize
+        raw, found, start = ids.tobytes(), {}, 0
+        for part, stop in zip(parts, stops.tolist(), strict=True):
+            found[part], start = raw[start:stop], stop
+        for word, own in zip(words, cut):
+            self.known[word] = b"".join([found[part] for part in own])
+
+    def _learn(self, words: set[str]) -> None:
+        for word in words.intersection(self.older):
+            self.known[word] = self.older[word]
+        simple, others = [], []
+        for word in words.difference(self.older):
+            (simple if word.isascii() or SIMPLE(word) else others).append(word)
+        self._learn_simple(simple)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         words = [[text] if any(s in text for s in SEPARATORS) else text.split() for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        if len(self.known) > REMEMBERED // 2:
+            # Words that come again are taken over from the older half; the others go with it.
+            self.older, self.known = self.known, {}
+        self._learn(set().union(*words).difference(self.known))
         for own in words:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4")
 
