@@ -20,12 +20,30 @@ def test_table_scan_reads_one_column_and_never_shuffles(spark):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_match_state_shuffles_twice_without_python(spark):
-    plan = _plan(analytics.match_analytics(spark, data_dir("sf0.01")))
-    # One shuffle to collapse repeated landings, one to combine partial per-match states.
-    assert _exchanges(plan) == 2
-    assert "EvalPython" not in plan
-    assert "ReadSchema: struct<file_name:string,landed_at:timestamp,line:string>" in plan
+def _exchanged(df):
+    """The columns that each shuffle of a plan carries."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+        if node.nodeName() == "Exchange":
+            below = children.apply(0).nodeName()
+            found.append((below, [node.output().apply(i).name() for i in range(node.output().size())]))
+    return found
+
+
+def test_lines_are_shuffled_only_from_the_last_second_of_a_match(spark):
+    query = analytics.match_analytics(spark, data_dir("sf0.01"))
+    carried = [below for below, columns in _exchanged(query) if "line" in columns]
+    assert carried == ["WindowGroupLimit"]
+    assert "EvalPython" not in _plan(query)
+
+
+def test_match_outcomes_read_the_feed_once(spark):
+    for query in (analytics.series_standings, analytics.team_recent_form, analytics.toss_outcomes,
+                  analytics.venue_scoring, analytics.player_stats, analytics.innings_scores):
+        assert _plan(query(spark, data_dir("sf0.01"))).count("FileScan parquet") == 1
 
 
 def test_dedupe_is_one_shuffle(spark):

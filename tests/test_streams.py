@@ -172,8 +172,9 @@ def test_window_counts_stream_equals_batch(spark, scratch_dir, scale):
     got = sorted(tuple(r) for r in FS.read_window_counts(spark, out).collect())
     from wicketline.operators import feed as FD
     from wicketline.functions.values import utc_floor
-    snaps = FD.snapshots(lines).filter(
+    on_time = FD.snapshots(lines).filter(
         F.unix_micros("landed_at") - F.unix_micros("captured_at") <= 3600 * 1_000_000)
+    snaps = on_time.dropDuplicates(["file_name", "line"])
     expected = sorted(tuple(r) for r in snaps.groupBy(
         utc_floor("captured_at", 300).alias("w"), "match_id").count().collect())
     assert got == expected

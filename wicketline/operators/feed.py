@@ -7,13 +7,14 @@ its line is a JSON object with an integer match id and its name carries a captur
 
 Snapshots are cumulative scoreboard states: the state of a group (a match, an innings)
 is its *last* snapshot, the one with the greatest capture time, then landing time,
-then line. ``last_of`` finds it with one ``max_by`` aggregate, which Spark combines
-map-side, so a match holding a third of the feed still spreads across all tasks.
+then line. Only snapshots of the group's last capture second can be it: ``latest`` keeps
+those, and Spark drops the others before the shuffle, so few lines travel and a match
+holding a third of the feed still spreads across all tasks. ``last_of`` then picks the one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.snapshot import capture_time, m, match_id, p, with_snapshot
@@ -27,17 +28,13 @@ def distinct_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def snapshots(lines: DataFrame, distinct: bool = True) -> DataFrame:
-    """Qualifying snapshots with ``captured_at``, ``landed_at``, ``match_id`` and ``snap``.
+#: What places a snapshot in time and tells it from others.
+PLACE = ["file_name", "captured_at", "landed_at", "line"]
 
-    With ``distinct`` (the default) repeats collapse into pairs first and ``landed_at`` is a
-    pair's first landing; without it every landed row is kept.
-    """
-    if distinct:
-        base = distinct_pairs(lines).withColumnRenamed("first_landed_at", "landed_at")
-    else:
-        base = lines
-    decoded = with_snapshot(base.select("file_name", "landed_at", "line"))
+
+def snapshots(lines: DataFrame) -> DataFrame:
+    """Every landing of a qualifying snapshot, with ``captured_at``, ``match_id`` and ``snap``."""
+    decoded = with_snapshot(lines.select("file_name", "landed_at", "line"))
     return (
         decoded.withColumn("captured_at", capture_time("file_name"))
         .withColumn("match_id", match_id())
@@ -45,6 +42,22 @@ def snapshots(lines: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
+def distinct(snaps: DataFrame, *cols: Column | str) -> DataFrame:
+    """``cols`` once per distinct ``(file_name, line)``; a digest stands for the line in the shuffle."""
+    rows = snaps.select(F.struct("file_name", F.sha2("line", 256)).alias("pair"), *cols)
+    return rows.distinct().drop("pair")
+
+
+def latest(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows of each group's last capture second, repeats merged into their first landing.
+
+    ``rows`` has the columns of ``PLACE``. The ranking filter also runs before the shuffle.
+    """
+    newest = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("captured_at")))
+    top = rows.withColumn("newest", newest).filter(F.col("newest") == 1)
+    return top.groupBy(*[c for c in rows.columns if c != "landed_at"]).agg(F.min("landed_at").alias("landed_at"))
+
+
 def recency() -> Column:
     """Ordering of snapshots within a group: capture time, then landing time, then line."""
     return F.struct("captured_at", "landed_at", "line")

@@ -1,9 +1,9 @@
 """Match, player and trend analytics over the landed feed.
 
-All queries start from the distinct qualifying snapshots (``operators.feed``) and use
-aggregates that combine map-side (``max_by``, ``min_by``, sums, counts); windows run only
-over already aggregated rows (overs of an innings, matches of a team), never over raw
-snapshots, so a hot match does not end up in one task.
+All queries start from the qualifying snapshots (``operators.feed``), read once where one
+pass can answer them. What is asked of a last snapshot goes through ``feed.latest``, counts
+through ``feed.distinct``; both shuffle few or narrow rows, so a hot match does not end up
+in one task. Other windows run only over aggregated rows (overs of an innings, matches of a team).
 """
 
 from __future__ import annotations
@@ -26,12 +26,9 @@ def _snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def match_state(snaps: DataFrame) -> DataFrame:
     """Per match: snapshot count, last capture time and both teams' state at the last snapshot."""
-    state = F.struct(*FD.team_state("a"), *FD.team_state("b"))
-    per_match = snaps.groupBy("match_id").agg(
-        F.count("*").alias("snapshots"),
-        F.max("captured_at").alias("last_captured_at"),
-        FD.last_of(state).alias("s"),
-    )
+    counts = FD.distinct(snaps, "match_id").groupBy("match_id").agg(F.count("*").alias("snapshots"))
+    state = last_snapshots(snaps, F.struct(*FD.team_state("a"), *FD.team_state("b")).alias("s"))
+    per_match = counts.join(state, "match_id").withColumnRenamed("_at", "last_captured_at")
 
     def s(c):
         return F.col("s")[c]
@@ -65,9 +62,9 @@ def match_dimension(spark: SparkSession, root: str) -> DataFrame:
     order = ("match_name", "match_type", "start_time", "series_id", "series", "venue_id", "venue", "team_a_id", "team_a",
              "team_b_id", "team_b", "toss")
     rows = _snapshots(spark, root).select(
-        "match_id", "captured_at", "landed_at", "line", *[fields[name].alias(name) for name in order])
-    # Rows whose ordering is null take no part in max_by.
-    return rows.groupBy("match_id").agg(
+        "match_id", *FD.PLACE, *[fields[name].alias(name) for name in order])
+    # A match has few different descriptions. Rows whose ordering is null take no part in max_by.
+    return FD.latest(rows, "match_id", *order).groupBy("match_id").agg(
         *[F.max_by(name, F.when(F.col(name).isNotNull(), FD.recency())).alias(name) for name in order])
 
 
@@ -89,33 +86,48 @@ def match_scorecard(spark: SparkSession, root: str) -> DataFrame:
         listed("bowl", 1, "26", "29", overs_to_balls(p("27")), FD.long_cell("30")),
     )
     rows = _snapshots(spark, root).filter(scores != "").select(
-        "match_id", "captured_at", "landed_at", "line", bat.alias("batting_team_id"),
+        "match_id", *FD.PLACE, bat.alias("batting_team_id"),
         F.size(F.split(scores, " & ")).alias("innings"), F.inline(players),
     ).filter(F.col("player").isNotNull())
     figures = F.max_by(F.struct("runs", "balls", "wickets"), F.struct("captured_at", "landed_at", "line", "place"))
     keys = ["match_id", "batting_team_id", "innings", "role", "player"]
-    return rows.groupBy(*keys).agg(figures.alias("figures")).select(*keys, "figures.*")
+    return FD.latest(rows, *keys).groupBy(*keys).agg(figures.alias("figures")).select(*keys, "figures.*")
+
+
+FIGURES = ["runs", "balls", "fours", "sixes", "maidens", "wickets"]
+
+
+def _figures(role: str, team: str, name: str, **figures: Column) -> Column:
+    none = F.lit(None).cast("long")
+    return F.struct(F.lit(role).alias("role"), lenient_long(m(team)).alias("team"), FD.player(name).alias("player"),
+                    F.struct(*[figures.get(f, none).alias(f) for f in FIGURES]).alias("fig"))
+
 
+def role_stats(snaps: DataFrame, *roles: str) -> DataFrame:
+    """Per role and player: innings and summed last figures of the first-listed batter or bowler.
 
-def _total(c: str) -> Column:
-    """Sum of one figure over innings, ignoring nulls (0 when all are null)."""
-    return F.coalesce(F.sum(F.col("fig")[c]), F.lit(0)).cast("long").alias(c)
+    Figures that a role does not have are null; one that is never known sums to 0.
+    """
+    cell = FD.long_cell
+    listed = {
+        "batting": _figures("batting", "batting_team", "0", runs=cell("1"), balls=cell("2"), fours=cell("3"), sixes=cell("4")),
+        "bowling": _figures("bowling", "balling_team", "16", balls=overs_to_balls(p("17")), maidens=cell("18"),
+                            runs=cell("19"), wickets=cell("20")),
+    }
+    rows = snaps.select("match_id", *FD.PLACE, F.inline(F.array(*[listed[role] for role in roles]))).filter(
+        F.col("player").isNotNull())
+    keys = ["match_id", "role", "team", "player"]
+    innings = FD.latest(rows, *keys).groupBy(*keys).agg(FD.last_of(F.col("fig")).alias("fig"))
+    totals = innings.groupBy("role", "player").agg(
+        F.count("*").alias("innings"), *[F.coalesce(F.sum(F.col("fig")[f]), F.lit(0)).alias(f) for f in FIGURES])
+    lacks = {"fours": "bowling", "sixes": "bowling", "maidens": "batting", "wickets": "batting"}
+    return totals.withColumns({f: F.when(F.col("role") != role, F.col(f)) for f, role in lacks.items()})
 
 
 def batting_stats(snaps: DataFrame) -> DataFrame:
-    """Per player: innings and summed last figures of the first-listed batter."""
-    rows = snaps.select(
-        "match_id", "captured_at", "landed_at", "line",
-        lenient_long(m("batting_team")).alias("team"),
-        FD.player("0").alias("player"),
-        F.struct(*[FD.long_cell(k).alias(n) for k, n in
-                   (("1", "runs"), ("2", "balls"), ("3", "fours"), ("4", "sixes"))]).alias("fig"),
-    ).filter(F.col("player").isNotNull())
-    innings = rows.groupBy("match_id", "team", "player").agg(FD.last_of(F.col("fig")).alias("fig"))
-    total = _total
-    per_player = innings.groupBy("player").agg(
-        F.count("*").alias("innings"), total("runs"), total("balls"), total("fours"), total("sixes"))
-    return per_player.withColumn("strike_rate", ratio("runs", "balls", 100.0))
+    """Per player: innings, summed last figures and strike rate of the first-listed batter."""
+    return role_stats(snaps, "batting").select(
+        "player", "innings", "runs", "balls", "fours", "sixes", ratio("runs", "balls", 100.0).alias("strike_rate"))
 
 
 def player_batting_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -124,23 +136,9 @@ def player_batting_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bowling_stats(snaps: DataFrame) -> DataFrame:
-    """Per player: innings and summed last figures of the first-listed bowler."""
-    rows = snaps.select(
-        "match_id", "captured_at", "landed_at", "line",
-        lenient_long(m("balling_team")).alias("team"),
-        FD.player("16").alias("player"),
-        F.struct(
-            overs_to_balls(p("17")).alias("balls"),
-            FD.long_cell("18").alias("maidens"),
-            FD.long_cell("19").alias("runs"),
-            FD.long_cell("20").alias("wickets"),
-        ).alias("fig"),
-    ).filter(F.col("player").isNotNull())
-    innings = rows.groupBy("match_id", "team", "player").agg(FD.last_of(F.col("fig")).alias("fig"))
-    total = _total
-    per_player = innings.groupBy("player").agg(
-        F.count("*").alias("innings"), total("balls"), total("maidens"), total("runs"), total("wickets"))
-    return per_player.withColumn("economy", ratio("runs", "balls", 6.0))
+    """Per player: innings, summed last figures and economy of the first-listed bowler."""
+    return role_stats(snaps, "bowling").select(
+        "player", "innings", "balls", "maidens", "runs", "wickets", ratio("runs", "balls", 6.0).alias("economy"))
 
 
 def player_bowling_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -159,12 +157,13 @@ def performance_trends(spark: SparkSession, root: str) -> DataFrame:
     balls = F.when(side == "a", overs_to_balls(m("team_a_over"))).when(
         side == "b", overs_to_balls(m("team_b_over")))
     rows = snaps.select(
-        "match_id", "captured_at", "landed_at", "line",
+        "match_id", *FD.PLACE,
         bat.alias("batting_team_id"), runs.alias("runs"), balls.alias("balls"),
     ).filter(F.col("batting_team_id").isNotNull() & side.isNotNull()
              & F.col("runs").isNotNull() & F.col("balls").isNotNull())
-    per_over = rows.groupBy("match_id", "batting_team_id", F.ceil(F.col("balls") / 6).cast("long").alias("over")) \
-        .agg(FD.last_of(F.col("runs")).alias("score"))
+    keys = ["match_id", "batting_team_id", "over"]
+    overs = rows.withColumn("over", F.ceil(F.col("balls") / 6).cast("long"))
+    per_over = FD.latest(overs, *keys).groupBy(*keys).agg(FD.last_of(F.col("runs")).alias("score"))
     w = Window.partitionBy("match_id", "batting_team_id").orderBy("over")
     gained = per_over.withColumn(
         "gain", F.col("score") - F.coalesce(F.lag("score").over(w), F.lit(0)))
@@ -174,8 +173,16 @@ def performance_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def last_snapshots(snaps: DataFrame, *cols: Column) -> DataFrame:
     """Per match: capture time of its last snapshot and ``cols`` evaluated on it."""
-    state = F.struct(F.col("captured_at").alias("_at"), *cols)
-    return snaps.groupBy("match_id").agg(FD.last_of(state).alias("s")).select("match_id", "s.*")
+    rows = snaps.select("match_id", *FD.PLACE, F.struct(F.col("captured_at").alias("_at"), *cols).alias("s"))
+    return FD.latest(rows, "match_id").groupBy("match_id").agg(FD.last_of(F.col("s")).alias("s")).select("match_id", "s.*")
+
+
+def last_with(snaps: DataFrame, value: Column, **kinds: Column) -> DataFrame:
+    """Per match: for each kind, ``value`` of the last snapshot that meets its condition, in one pass."""
+    fitting = F.array_compact(F.array(*[F.when(fits, F.lit(kind)) for kind, fits in kinds.items()]))
+    rows = snaps.select("match_id", *FD.PLACE, value.alias("value"), F.explode(fitting).alias("kind"))
+    return FD.latest(rows, "match_id", "kind").groupBy("match_id").agg(
+        *[F.max_by("value", F.when(F.col("kind") == kind, FD.recency())).alias(kind) for kind in kinds])
 
 
 def innings_of(snaps: DataFrame) -> DataFrame:
@@ -188,12 +195,12 @@ def innings_of(snaps: DataFrame) -> DataFrame:
             m(f"team_{side}_scores").alias(f"{side}_scores"),
         )],
     )
-    sides = [
-        last.select("match_id", F.col(f"{side}_id").alias("team_id"), F.col(f"{side}_name").alias("team_name"),
-                    F.col(f"{side}_scores").alias("scores"))
+    sides = F.array(*[
+        F.struct(F.col(f"{side}_id").alias("team_id"), F.col(f"{side}_name").alias("team_name"),
+                 F.col(f"{side}_scores").alias("scores"))
         for side in "ab"
-    ]
-    both = sides[0].unionByName(sides[1]).filter(F.col("scores").isNotNull() & (F.col("scores") != ""))
+    ])
+    both = last.select("match_id", F.inline(sides)).filter(F.col("scores") != "")
     parts = both.select("match_id", "team_id", "team_name",
                         F.posexplode(F.split("scores", " & ")).alias("pos", "part"))
     return parts.select(
@@ -207,19 +214,29 @@ def innings_scores(spark: SparkSession, root: str) -> DataFrame:
     return innings_of(_snapshots(spark, root))
 
 
+def _result() -> Column:
+    return F.trim(m("result"))
+
+
+def winner_of(result: Column) -> Column:
+    return F.when(result.rlike(RESULT_PATTERN), F.regexp_extract(result, RESULT_PATTERN, 1))
+
+
+def is_tied(result: Column) -> Column:
+    return F.lower(result).contains("tied")
+
+
 def results_of(snaps: DataFrame) -> DataFrame:
     """Final result per match with one: trimmed text, winner, margin, unit and tie flag."""
-    text = F.trim(m("result"))
-    with_result = snaps.filter(F.coalesce(text != "", F.lit(False)))
-    per_match = with_result.groupBy("match_id").agg(FD.last_of(text).alias("result"))
-    parsed = F.regexp_extract("result", RESULT_PATTERN, 1)
-    won = F.col("result").rlike(RESULT_PATTERN)
-    return per_match.select(
+    last = last_snapshots(snaps.filter(_result() != ""), _result().alias("result"))
+    result = F.col("result")
+    won = result.rlike(RESULT_PATTERN)
+    return last.select(
         "match_id", "result",
-        F.when(won, parsed).alias("winner"),
+        winner_of(result).alias("winner"),
         F.when(won, F.regexp_extract("result", RESULT_PATTERN, 2).try_cast("long")).alias("margin"),
         F.when(won, F.regexp_extract("result", RESULT_PATTERN, 3)).alias("unit"),
-        F.lower("result").contains("tied").alias("tied"),
+        is_tied(result).alias("tied"),
     )
 
 
@@ -230,18 +247,17 @@ def match_results(spark: SparkSession, root: str) -> DataFrame:
 
 def _team_results(snaps: DataFrame) -> DataFrame:
     """One row per (match with a result, team): series, team id and name, outcome, recency."""
-    results = results_of(snaps)
-    last = last_snapshots(
-        snaps,
+    value = F.struct(
+        F.col("captured_at").alias("_at"), _result().alias("result"),
         lenient_long(m("series_id")).alias("series_id"),
         lenient_long(m("team_a_id")).alias("a_id"), m("team_a").alias("a_name"),
         lenient_long(m("team_b_id")).alias("b_id"), m("team_b").alias("b_name"),
     )
-    joined = results.join(last, "match_id")
-    teams = [joined.select("match_id", "series_id", "_at", "winner", "tied",
-                           F.col(f"{s}_id").alias("team_id"), F.col(f"{s}_name").alias("team_name"))
-             for s in "ab"]
-    both = teams[0].unionByName(teams[1])
+    decided = last_with(snaps, value, last=F.lit(True), result=_result() != "").filter("result is not null")
+    result = F.col("result.result")
+    joined = decided.select("match_id", "last.*", winner_of(result).alias("winner"), is_tied(result).alias("tied"))
+    teams = F.array(*[F.struct(F.col(f"{s}_id").alias("team_id"), F.col(f"{s}_name").alias("team_name")) for s in "ab"])
+    both = joined.select("match_id", "series_id", "_at", "winner", "tied", F.inline(teams))
     outcome = (
         F.when(F.col("winner") == F.col("team_name"), "W")
         .when(F.col("winner").isNotNull(), "L")
@@ -275,11 +291,10 @@ def team_recent_form(spark: SparkSession, root: str) -> DataFrame:
 
 def toss_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How often the toss winner won, by the choice to bat or field."""
-    snaps = _snapshots(spark, root)
-    results = results_of(snaps).filter(F.col("winner").isNotNull())
-    toss = F.trim(m("toss"))
-    tosses = snaps.filter(F.coalesce(toss != "", F.lit(False))).groupBy("match_id").agg(
-        FD.last_of(m("toss")).alias("toss"))
+    value = F.struct(_result().alias("result"), m("toss").alias("toss"))
+    last = last_with(_snapshots(spark, root), value, result=_result() != "", toss=F.trim(m("toss")) != "")
+    decided = last.select(winner_of(F.col("result.result")).alias("winner"), F.col("toss.toss").alias("toss")).filter(
+        F.col("winner").isNotNull() & F.col("toss").isNotNull())
     sep = r"^(.*?) (?:elected to|chose to) (.*)$"
     rest = F.lower(F.regexp_extract("toss", sep, 2))
     decision = (
@@ -287,7 +302,7 @@ def toss_outcomes(spark: SparkSession, root: str) -> DataFrame:
         .when(rest.contains("bat"), "bat")
         .when(rest.contains("field") | rest.contains("bowl"), "field")
     )
-    joined = results.join(tosses, "match_id").select(
+    joined = decided.select(
         decision.alias("decision"), (F.regexp_extract("toss", sep, 1) == F.col("winner")).alias("won"))
     per = joined.filter(F.col("decision").isNotNull()).groupBy("decision").agg(
         F.count("*").alias("matches"), F.count(F.when(F.col("won"), 1)).alias("toss_winner_won"))
@@ -311,13 +326,13 @@ def best_bowling_economy(spark: SparkSession, root: str, min_balls: int = 120, n
 
 def venue_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Typical first-innings scores at each venue, over matches with a result."""
-    snaps = _snapshots(spark, root)
-    results = results_of(snaps).select("match_id")
-    venues = last_snapshots(snaps, lenient_long(m("venue_id")).alias("venue_id"),
-                            strip_unicode(m("venue")).alias("venue")).filter(F.col("venue_id").isNotNull())
-    firsts = innings_of(snaps).filter((F.col("innings") == 1) & F.col("runs").isNotNull()) \
-        .groupBy("match_id").agg(F.count("*").alias("n"), F.sum("runs").alias("total"))
-    per_match = venues.join(results, "match_id").join(firsts, "match_id", "left")
+    firsts = [scoreboard_part(F.split_part(m(f"team_{side}_scores"), F.lit(" & "), F.lit(1)), 0) for side in "ab"]
+    value = F.struct(F.col("captured_at").alias("_at"), lenient_long(m("venue_id")).alias("venue_id"),
+                     strip_unicode(m("venue")).alias("venue"), F.array_compact(F.array(*firsts)).alias("firsts"))
+    last = last_with(_snapshots(spark, root), value, last=F.lit(True), result=_result() != "")
+    per_match = last.filter("result is not null and last.venue_id is not null").select(
+        "match_id", "last.*", F.size("last.firsts").alias("n"),
+        F.aggregate("last.firsts", F.lit(0).cast("long"), lambda total, runs: total + runs).alias("total"))
     return per_match.groupBy("venue_id").agg(
         F.max_by("venue", F.struct("_at", "match_id")).alias("venue"),
         F.count("*").alias("matches"),
@@ -330,7 +345,7 @@ def batter_milestones(spark: SparkSession, root: str) -> DataFrame:
     """When each batter first reached fifty and a hundred in each match."""
     snaps = _snapshots(spark, root)
     rows = snaps.select(
-        "match_id", "captured_at", "landed_at", "line", FD.player("0").alias("batter"),
+        "match_id", *FD.PLACE, FD.player("0").alias("batter"),
         FD.long_cell("1").alias("runs"), FD.long_cell("2").alias("balls"),
     ).filter(F.col("batter").isNotNull() & (F.col("runs") >= 50))
     marks = rows.select("*", F.explode(F.array(F.lit(50), F.lit(100))).alias("milestone")) \
@@ -349,8 +364,8 @@ def run_rate_parse(spark: SparkSession, root: str) -> DataFrame:
         pat = rf"(?i){label}{number}"
         return F.when(p("run_rates").rlike(pat), F.regexp_extract(p("run_rates"), pat, 1).try_cast("double"))
 
-    return snaps.select("match_id", "captured_at", rate(r"current\s*rr").alias("current_rr"),
-                        rate(r"required\s*rr").alias("required_rr"))
+    return FD.distinct(snaps, "match_id", "captured_at", rate(r"current\s*rr").alias("current_rr"),
+                       rate(r"required\s*rr").alias("required_rr"))
 
 
 def chase_equation(spark: SparkSession, root: str) -> DataFrame:
@@ -359,8 +374,8 @@ def chase_equation(spark: SparkSession, root: str) -> DataFrame:
     snaps = _snapshots(spark, root).filter(F.coalesce(text != "", F.lit(False)))
     pat = r"(?i)^need\s+(\d+)(?:\s+runs?)?\s+from\s+(\d+)(?:\s+balls?)?$"
     ok = text.rlike(pat)
-    rows = snaps.select(
-        "match_id", "captured_at", text.alias("text"),
+    rows = FD.distinct(
+        snaps, "match_id", "captured_at", text.alias("text"),
         F.when(ok, F.regexp_extract(text, pat, 1).try_cast("long")).alias("runs_needed"),
         F.when(ok, F.regexp_extract(text, pat, 2).try_cast("long")).alias("balls_left"),
     )
@@ -379,7 +394,7 @@ def approx_distinct_batters(spark: SparkSession, root: str, rsd: float = 0.01) -
 def approx_strike_rate_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of the listed batter's strike rate per match format."""
     snaps = _snapshots(spark, root)
-    rows = snaps.select(m("match_type").alias("match_type"), to_decimal(p("5"), 2).cast("double").alias("sr")) \
+    rows = FD.distinct(snaps, m("match_type").alias("match_type"), to_decimal(p("5"), 2).cast("double").alias("sr")) \
         .filter(F.col("match_type").isNotNull() & F.col("sr").isNotNull())
     return rows.groupBy("match_type").agg(
         F.count("*").alias("n"),
@@ -394,7 +409,7 @@ def approx_heavy_matches(spark: SparkSession, root: str, share: float = 0.01) ->
     Per-match counts combine map-side into one small row per match, so they are exact at
     the cost of an approximation; the threshold is applied against the exact total.
     """
-    per_match = _snapshots(spark, root).groupBy("match_id").agg(F.count("*").alias("snapshots"))
+    per_match = FD.distinct(_snapshots(spark, root), "match_id").groupBy("match_id").agg(F.count("*").alias("snapshots"))
     total = per_match.agg(F.sum("snapshots").alias("total"))
     shares = per_match.join(F.broadcast(total)).withColumn("share", F.col("snapshots") / F.col("total"))
     return shares.filter(F.col("share") >= share).drop("total")
@@ -406,12 +421,6 @@ def player_stats(spark: SparkSession, root: str) -> DataFrame:
     ``rate`` is the strike rate for batting and the economy for bowling; figures a role
     does not have are null.
     """
-    snaps = _snapshots(spark, root)
-    batting = batting_stats(snaps).select(
-        F.lit("batting").alias("role"), "player", "innings", "runs", "balls", "fours", "sixes",
-        F.col("strike_rate").alias("rate"))
-    bowling = bowling_stats(snaps).select(
-        F.lit("bowling").alias("role"), "player", "innings", "runs", "balls", "maidens", "wickets",
-        F.col("economy").alias("rate"))
-    return batting.unionByName(bowling, allowMissingColumns=True).select(
-        "role", "player", "innings", "runs", "balls", "fours", "sixes", "maidens", "wickets", "rate")
+    rate = F.when(F.col("role") == "batting", ratio("runs", "balls", 100.0)).otherwise(ratio("runs", "balls", 6.0))
+    return role_stats(_snapshots(spark, root), "batting", "bowling").select(
+        "role", "player", "innings", "runs", "balls", "fours", "sixes", "maidens", "wickets", rate.alias("rate"))
