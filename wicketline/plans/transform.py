@@ -2,9 +2,10 @@
 
 * ``transform_csv``: overwrites seven headered CSV folders (a rerun never doubles rows);
 * ``transform_catalog``: appends to seven typed Parquet catalog tables, one partition per
-  run, so that rerunning the same run replaces its own rows.
+  run, so that rerunning the same run replaces its own rows;
+* ``rebuild_days``: rebuilds the tables of archived snapshots by capture day.
 
-Both decode the input once. The seven tables are first written together as one typed
+All decode the input once. The seven tables are first written together as one typed
 Parquet table (``_typed`` under the output folder), which also cuts the lineage; each of
 the seven outputs then reads only its own columns from it. That costs one pass over the
 raw lines however large the input, where persisting the decoded lines would hold all of
@@ -20,7 +21,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.snapshot import PENDING_PREFIX
+from ..functions.snapshot import DONE_PREFIX, PENDING_PREFIX, capture_time
+from ..functions.values import utc_date
 from ..operators import tables as T
 from ..operators.loads import overwrite_partition
 from .concurrent import run_all
@@ -72,10 +74,10 @@ def write_typed(lines: DataFrame, path: str, stamp: str, keep: list[str] = ()) -
     T.decoded(lines).select(*exprs).write.mode("overwrite").parquet(path)
 
 
-def read_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One of the seven tables from a wide typed table written by ``write_typed``."""
+def read_typed(spark: SparkSession, path: str, table: str, keep: list[str] = ()) -> DataFrame:
+    """One of the seven tables from a wide typed table written by ``write_typed``, with its ``keep`` columns."""
     names = [c.name for c in T.columns(table)]
-    return spark.read.parquet(path).select(*[F.col(f"`{table}{_SEP}{n}`").alias(n) for n in names])
+    return spark.read.parquet(path).select(*[F.col(f"`{table}{_SEP}{n}`").alias(n) for n in names], *keep)
 
 
 def transform_csv(lines: DataFrame, out: str, as_of: str | None = None) -> dict[str, str]:
@@ -141,3 +143,49 @@ def transform_to_catalog_tables(spark: SparkSession, root: str, as_of: str | Non
     for name in T.TABLE_NAMES:
         spark.catalog.refreshTable(f"`{database}`.`{name}`")
     return table_counts({name: spark.table(f"`{database}`.`{name}`") for name in T.TABLE_NAMES})
+
+
+DAY = "day"
+
+
+def rebuild_days(lines: DataFrame, out: str, work: str, first_day: str | None = None, last_day: str | None = None,
+                 as_of: str | None = None) -> DataFrame:
+    """Rebuilds the seven tables under ``out`` from archived snapshots, by capture day.
+
+    ``out/<table>`` is partitioned by day. Only days from ``first_day`` to ``last_day`` (both
+    included; open if not given) that have archived lines are replaced, so a fixed transform can be
+    applied to any part of the archive, and again. Names without a capture time are skipped.
+    The decoded lines go to ``work``. Returns the days rebuilt.
+    """
+    archived = lines.filter(F.col("file_name").startswith(DONE_PREFIX)).withColumn(DAY, utc_date(capture_time("file_name")))
+    wanted = archived.filter(F.col(DAY).isNotNull())
+    if first_day:
+        wanted = wanted.filter(F.col(DAY) >= F.lit(first_day).cast("date"))
+    if last_day:
+        wanted = wanted.filter(F.col(DAY) <= F.lit(last_day).cast("date"))
+    typed = os.path.join(work, "_typed")
+    write_typed(wanted, typed, T.processing_stamp(as_of), keep=[DAY])
+    spark = lines.sparkSession
+
+    def replace(name: str) -> None:
+        (read_typed(spark, typed, name, keep=[DAY]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(os.path.join(out, name)))
+
+    run_all(_bind(replace, name) for name in T.TABLE_NAMES)
+    return spark.read.parquet(typed).select(DAY).distinct()
+
+
+def read_days(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """One table rebuilt by ``rebuild_days``, with its ``day``."""
+    return spark.read.schema(f"{T.ddl_columns(table)}, {DAY} date").parquet(os.path.join(out, table))
+
+
+def reprocess_archive(spark: SparkSession, root: str, first_day: str | None = None,
+                      last_day: str | None = None, out: str | None = None) -> DataFrame:
+    """Rebuilds the tables of the archived feed and reports the rows of each rebuilt day."""
+    work = run_dir(spark, "reprocess_archive")
+    out = out or os.path.join(work, "tables")
+    days = rebuild_days(snapshot_lines(spark, root), out, work, first_day, last_day)
+    counts = [read_days(spark, out, name).groupBy(DAY).agg(F.count("*").alias("rows"))
+              .select(DAY, F.lit(name).alias("table_name"), "rows") for name in T.TABLE_NAMES]
+    return reduce(DataFrame.unionByName, counts).join(days, DAY, "left_semi")

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..streaming.files import as_uri
+from ..streaming.files import as_uri, folder_exists
+from . import staged
+
+QUOTED_PREFIXES = ("stage/summary_data/", "stage/commentary_data/")
 
 
 def _relative(path_col, parent: str):
@@ -35,3 +38,22 @@ def read_stage(spark: SparkSession, stage_dir: str, parent: str, glob: str = "*.
     return files.select(_relative(F.col("path"), parent).alias("path"),
                         F.col("modificationTime").alias("modified_at"),
                         F.col("content").cast("string").alias("content"))
+
+
+def scan_stage(spark: SparkSession, parent: str, prefix: str = "stage/",
+               quoted_prefixes: tuple[str, ...] = QUOTED_PREFIXES) -> DataFrame:
+    """``path, record_no, fields`` of every record in the CSV files under ``parent/prefix``.
+
+    Files under ``quoted_prefixes`` are read in the quoted dialect, all others in the plain one.
+    A prefix without files gives no rows.
+    """
+    folder = f"{parent.rstrip('/')}/{prefix}"
+    if not folder_exists(spark, folder):
+        return spark.createDataFrame([], "path string, record_no int, fields array<string>")
+    files = read_stage(spark, folder, parent)
+    quoted = F.lit(False)
+    for own in quoted_prefixes:
+        quoted |= F.col("path").startswith(own)
+    parts = [staged.records(files.filter(fits), dialect, keep=["path"])
+             for fits, dialect in ((quoted, staged.QUOTED), (~quoted, staged.PLAIN))]
+    return parts[0].unionByName(parts[1])
