@@ -171,8 +171,8 @@ def join(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     classes = corpus.saved(
         rows.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class")), "shingle_join"
     )
-    # Sets too small to differ from a similar one are only similar to equal ones.
-    large = rows.filter("first > 1").select("doc_id", "first", "digest", "tokens")
+    # A set is most similar to one that holds a single shingle more. Where even that is too little, only equal sets are similar.
+    large = rows.filter(100 * F.col("n_shingles") >= percent * (F.col("n_shingles") + 1)).select("doc_id", "first", "digest", "tokens")
     copies = corpus.saved(
         large.select("doc_id", "digest").join(classes, "digest").groupBy("doc_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("class").alias("class")).filter("rows > 1 or doc_id != class")
