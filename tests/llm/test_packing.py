@@ -34,5 +34,21 @@ def test_neighbours_share_rare_tokens():
     assert packing.Index(pieces).neighbours(0)[:2].tolist() == [0, 2]
 
 
+def test_related_documents_meet_among_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 24)
+    random = np.random.default_rng(5)
+    vocabulary = sorted(Tokenizer.from_file(PATH).get_vocab())
+    words = random.permutation([t[:-4] for t in vocabulary if t.endswith("</w>") and t[:-4].isalpha() and t.isascii()])
+    topics, others = words[:400].reshape(40, 10), words[400:4400]
+    texts = [" ".join(random.permutation([*random.choice(topics[i % 40], 40), *random.choice(others, 60)])) for i in range(480)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sequences = {}
+    for row in packing.pack(docs, PATH, window=512).collect():
+        sequences.setdefault(row.sequence_id, []).append((row.offset, row.doc_id % 40))
+    # Without regard to topics, one neighbour in forty would be of the same.
+    pairs = [(a[1], b[1]) for own in map(sorted, sequences.values()) for a, b in zip(own, own[1:])]
+    assert sum(a == b for a, b in pairs) > 0.5 * len(pairs)
+
+
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id bigint, text string"), PATH).collect() == []

@@ -1,9 +1,11 @@
 """Packing documents into training sequences by lexical retrieval.
 
-Documents are tokenized, cut where they exceed a window, and dealt at random to shards of bounded
-size. Each shard holds a BM25 inverted index over its pieces. A seed piece opens a window; the
-unused pieces that score highest for the seed's rarest tokens fill it. The last one is cut to
-fit, and its rest opens the next window. What is left at a shard's end is cut into sequences whose
+Documents are tokenized and cut where they exceed a window. The pieces are sorted by their most
+telling tokens, those that are rare in the corpus and come again in the piece, and the sorted row
+is divided into shards of bounded size. So pieces that share such tokens meet in one shard, however
+large the corpus is, and a token with very many pieces is divided by the next ones. A seed piece
+opens a window; the unused pieces of its shard that score highest for all its tokens by BM25, with
+the frequencies of the whole corpus, fill it. The last one is cut to fit, and its rest opens the next window. What is left at a shard's end is cut into sequences whose
 lengths are powers of two, so that nothing needs padding.
 """
 
@@ -30,10 +32,12 @@ by_value(corpus.__name__)
 TOKENIZER_FILE = "word_bpe_49k.json"
 WINDOW = 4096
 END_OF_DOCUMENT = 2
-#: A shard holds about so many characters and pieces; it is packed by one task.
-SHARD_CHARS, SHARD_PIECES = 8_000_000, 4_000
-#: BM25's saturation and length weight, and how many of a seed's rarest tokens are looked up.
-SATURATION, LENGTH_WEIGHT, QUERY_TERMS = 1.2, 0.75, 12
+#: A shard holds about so many tokens and pieces, and at most twice as many.
+SHARD_TOKENS, SHARD_PIECES = 2_000_000, 4_000
+#: BM25's saturation and length weight.
+SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+#: By how many of their most telling tokens pieces are sorted.
+TOPIC_TOKENS = 6
 #: Words whose ids a task remembers, about 150 bytes each.
 REMEMBERED = 600_000
 PORTION = 1_000_000
@@ -98,42 +102,50 @@ class WordEncoder:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4")
 
 
+def rarity(holders: np.ndarray, pieces: int) -> np.ndarray:
+    """BM25's weight of each token, from how many of all pieces hold it."""
+    return np.log(1 + (pieces - holders + 0.5) / (holders + 0.5)).astype(np.float32)
+
+
+def topic(ids: np.ndarray, weights: np.ndarray) -> bytes:
+    """The most telling tokens of a piece, in an order that is the same for all pieces that repeat them."""
+    terms, counts = np.unique(ids, return_counts=True)
+    best = np.argsort(-weights[terms] * np.minimum(counts, 3), kind="stable")[:TOPIC_TOKENS]
+    return terms[best].astype(">u4").tobytes()
+
+
 class Index:
-    """BM25 weights of every token in every piece of a shard."""
+    """BM25 weights of every token in every piece of a shard.
+
+    ``idf`` holds the ``rarity`` of each token id and ``mean`` the mean length of a piece, both in the
+    whole corpus; without them the given pieces are the corpus.
+    """
 
-    def __init__(self, pieces: list[np.ndarray]):
-        self.size = len(pieces)
+    def __init__(self, pieces: list[np.ndarray], idf: np.ndarray | None = None, mean: float | None = None):
         found = [np.unique(p, return_counts=True) for p in pieces]
-        counts = [len(terms) for terms, _ in found]
-        terms, tf = np.concatenate([t for t, _ in found]), np.concatenate([c for _, c in found]).astype(np.float32)
-        owners, lengths = np.repeat(np.arange(self.size), counts), np.array([len(p) for p in pieces], np.float32)
-        names, term, df = np.unique(terms, return_inverse=True, return_counts=True)
-        idf = np.log(1 + (self.size - df + 0.5) / (df + 0.5)).astype(np.float32)
-        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / lengths.mean())
-        weights = idf[term] * tf * (SATURATION + 1) / (tf + norm[owners])
-        order = np.argsort(term, kind="stable")
-        self.owners, self.weights = owners[order], weights[order]
-        self.starts = np.concatenate([[0], np.cumsum(df)])
-        # Tokens that no other piece has find nothing.
-        rare = np.where(df > 1, idf, -1)[term]
-        self.queries = []
-        for own, value in zip(np.split(term, np.cumsum(counts)[:-1]), np.split(rare, np.cumsum(counts)[:-1])):
-            best = np.argsort(-value, kind="stable")[:QUERY_TERMS]
-            self.queries.append(own[best[value[best] > 0]])
+        counts, lengths = [len(terms) for terms, _ in found], np.array([len(p) for p in pieces], np.float32)
+        self.terms, tf = np.concatenate([t for t, _ in found]), np.concatenate([c for _, c in found]).astype(np.float32)
+        if idf is None:
+            idf, mean = rarity(np.bincount(self.terms), len(pieces)), lengths.mean()
+        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / np.float32(mean))
+        self.weights = idf[self.terms] * tf * (SATURATION + 1) / (tf + np.repeat(norm, counts))
+        self.starts = np.concatenate([[0], np.cumsum(counts)])
+        self.asked = np.zeros(len(idf), np.float32)
 
     def neighbours(self, seed: int) -> np.ndarray:
         """All pieces, those that score highest for the seed first; ties in their order."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.queries[seed]]
-        if not spans:
-            return np.arange(self.size)
-        owners = np.concatenate([self.owners[s] for s in spans])
-        scores = np.bincount(owners, np.concatenate([self.weights[s] for s in spans]), self.size)
+        own = self.terms[self.starts[seed] : self.starts[seed + 1]]
+        self.asked[own] = 1
+        scores = np.add.reduceat(self.weights * self.asked[self.terms], self.starts[:-1])
+        self.asked[own] = 0
         return np.argsort(-scores, kind="stable")
 
 
-def pack_shard(pieces: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
+def pack_shard(
+    pieces: list[np.ndarray], window: int = WINDOW, idf: np.ndarray | None = None, mean: float | None = None
+) -> Iterator[tuple[int, int, int, int, int]]:
     """``(piece, start in it, length, sequence, offset)`` of every part, sequences counted from 0."""
-    index = Index(pieces)
+    index = Index(pieces, idf, mean)
     used = np.zeros(len(pieces), bool)
     sequence, parts, filled = 0, [], 0
     carried: tuple[int, int] | None = None
@@ -170,7 +182,7 @@ def pack_shard(pieces: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple
                     sequence, offset, room = sequence + 1, 0, 1 << max(filled.bit_length() - 1, 0)
 
 
-PIECE = "doc_id bigint, start bigint, doc_tokens bigint, ids binary, shard bigint"
+PIECE = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
 PACKED = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -185,8 +197,6 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFram
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
     docs = docs.select("doc_id", corpus.text_or_empty().alias("text"))
-    total = docs.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.length("text")).alias("chars")).first()
-    shards = 1 + total["rows"] // SHARD_PIECES + (total["chars"] or 0) // SHARD_CHARS
     encoders: list[WordEncoder] = []
 
     def cut(batch: pa.RecordBatch) -> dict[str, list]:
@@ -198,24 +208,62 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFram
             for found in encoders[0].encode(texts):
                 ids, name = np.append(found, np.uint32(END_OF_DOCUMENT)), next(names)
                 for start in range(0, len(ids), window):
-                    shard = hash((name, start)) * 0x9E3779B1 % (1 << 32) % shards
-                    rows.append((name, start, len(ids), ids[start : start + window].tobytes(), shard))
-        return dict(zip(("doc_id", "start", "doc_tokens", "ids", "shard"), map(list, zip(*rows)), strict=True))
-
-    def place(shard: pa.Table) -> pa.Table:
-        # Sorted, so that a repeated task packs the same way.
-        shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        pieces = [np.frombuffer(ids, "<u4") for ids in shard["ids"].to_pylist()]
-        names, starts, totals = (shard[c].to_pylist() for c in ("doc_id", "start", "doc_tokens"))
-        first = shard["shard"][0].as_py() << 32
+                    rows.append((name, start, len(ids), ids[start : start + window].tobytes()))
+        return dict(zip(("doc_id", "start", "doc_tokens", "ids"), map(list, zip(*rows)), strict=True))
+
+    def holders(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        own = np.concatenate([np.unique(np.frombuffer(ids.as_buffer(), "<u4")) for ids in batch["ids"]])
+        counts = np.bincount(own)
+        return {"token": np.flatnonzero(counts), "pieces": counts[counts > 0]}
+
+    pieces = corpus.saved(corpus.map_batches(docs, cut, PIECE), "packing")
+    total = pieces.agg(
+        F.count(F.lit(1)).alias("pieces"), F.sum(F.least(F.lit(window), F.col("doc_tokens") - F.col("start"))).alias("tokens")
+    ).first()
+    if not total["pieces"]:
+        return docs.sparkSession.createDataFrame([], PACKED)
+    found = corpus.map_batches(pieces.select("ids"), holders, "token bigint, pieces bigint").groupBy("token").agg(F.sum("pieces")).collect()
+    counts = np.zeros(max(token for token, _ in found) + 1, np.int64)
+    for token, held in found:
+        counts[token] = held
+    idf, mean = rarity(counts, total["pieces"]), total["tokens"] / total["pieces"]
+    # A token that only one piece holds leads to no other.
+    shared = docs.sparkSession.sparkContext.broadcast((idf, np.where(counts > 1, idf, 0)))
+
+    def describe(batch: pa.RecordBatch) -> dict[str, list]:
+        topics = [topic(np.frombuffer(ids.as_buffer(), "<u4"), shared.value[1]) for ids in batch["ids"]]
+        return {name: batch[name] for name in batch.schema.names} | {"topic": topics}
+
+    def place(shard: list[tuple], first: int) -> pa.RecordBatch:
+        own = [np.frombuffer(ids, "<u4") for _, _, _, ids in shard]
         rows = [
-            (names[p], starts[p] + start, length, pieces[p][start : start + length].tobytes(), totals[p], first + seq, at)
-            for p, start, length, seq, at in pack_shard(pieces, window)
+            (shard[p][0], shard[p][1] + start, length, own[p][start : start + length].tobytes(), shard[p][2], first + seq, at)
+            for p, start, length, seq, at in pack_shard(own, window, shared.value[0], mean)
         ]
-        return pa.table(list(map(list, zip(*rows))), schema=packed)
+        return pa.RecordBatch.from_pydict(dict(zip(packed.names, map(list, zip(*rows)), strict=True)), schema=packed)
+
+    def place_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, tokens, following = [], 0, None
+        for batch in batches:
+            if following is None and batch.num_rows:
+                following = batch["part"][0].as_py() << 32
+            for row in zip(*(batch[name].to_pylist() for name in ("doc_id", "start", "doc_tokens", "ids")), strict=True):
+                if len(shard) == 2 * SHARD_PIECES or tokens + len(row[3]) // 4 > 2 * SHARD_TOKENS:
+                    done = place(shard, following)
+                    following = done["sequence_id"][-1].as_py() + 1
+                    yield done
+                    shard, tokens = [], 0
+                shard.append(row)
+                tokens += len(row[3]) // 4
+        if shard:
+            yield place(shard, following)
 
     packed = corpus.arrow_schema(PACKED)
-    return corpus.map_batches(docs, cut, PIECE).groupBy("shard").applyInArrow(place, PACKED)
+    parts = 1 + total["pieces"] // SHARD_PIECES + total["tokens"] // SHARD_TOKENS
+    # In a full order, so that a repeated task packs the same way.
+    order = ["topic", "doc_id", "start", "ids"]
+    dealt = corpus.map_batches(pieces, describe, f"{PIECE}, topic binary").repartitionByRange(parts, *order[:3]).sortWithinPartitions(*order)
+    return dealt.select("doc_id", "start", "doc_tokens", "ids", F.spark_partition_id().alias("part")).mapInArrow(place_all, PACKED)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
