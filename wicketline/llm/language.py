@@ -167,17 +167,18 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Network | None:
 
 
 def identify(docs: DataFrame, network: Network | None) -> DataFrame:
-    """``doc_id, lang_pred, score`` of every row, from its whole text.
+    """``doc_id, lang_pred, score, has_letters`` of every row, from its whole text.
 
     A text that is null or has no letters is ``und`` with score 0, as is every text without a
-    network. Repeated rows are judged each for itself.
+    network; ``has_letters`` tells these apart. Repeated rows are judged each for itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def convert(batch: pa.RecordBatch) -> dict[str, list]:
-        network, languages, scores = shared.value, [], []
+        network, languages, scores, letters = shared.value, [], [], []
         for texts in corpus.portions(batch["text"], PORTION):
-            known = [i for i, text in enumerate(texts) if network and any(map(str.isalpha, text))]
+            lettered = [any(map(str.isalpha, text)) for text in texts]
+            known = [i for i, has in enumerate(lettered) if network and has]
             own, score = [UNKNOWN] * len(texts), [0.0] * len(texts)
             if known:
                 found = network.predict([texts[i] for i in known])
@@ -185,10 +186,11 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
                     own[i], score[i] = network.languages[row.argmax()], min(float(row.max()), 1.0)
             languages += own
             scores += score
-        return {"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores}
+            letters += lettered
+        return {"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores, "has_letters": letters}
 
     docs = docs.select("doc_id", corpus.text_or_empty().alias("text"))
-    return corpus.map_batches(docs, convert, "doc_id bigint, lang_pred string, score double")
+    return corpus.map_batches(docs, convert, "doc_id bigint, lang_pred string, score double, has_letters boolean")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
