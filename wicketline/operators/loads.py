@@ -14,9 +14,11 @@ many tables they feed, and the staging table cuts the lineage before the inserts
 from __future__ import annotations
 
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.values import parse_utc, strict_long, to_decimal
 from ..sources import staged as ST
@@ -25,6 +27,8 @@ from . import tables as T
 # Folder of a staged file: stage/<table>_data/…
 TARGET_PATTERN = r"^stage/([a-z_]+)_data/"
 LOAD_ID = "load_id"
+# Columns that tell from which version of which staged file a warehouse row stems.
+ORIGIN = {"staged_path": "path", "staged_at": "modified_at"}
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # Tables whose staged files the standing loads read in the quoted dialect; bulk loads
@@ -118,6 +122,22 @@ def parse_staged(files: DataFrame, quoted_tables=BULK_QUOTED, keep=("path", "mod
     )
 
 
+def write_converted(parsed: DataFrame, folder: str) -> None:
+    """Writes parsed records to a staging folder partitioned by target table."""
+    parsed.write.mode("overwrite").partitionBy("table").parquet(folder)
+
+
+@cache
+def _converted_schema() -> StructType:
+    empty = SparkSession.active().createDataFrame([], "path string, modified_at timestamp, content string")
+    return StructType(sorted(parse_staged(empty).schema.fields, key=lambda field: field.name == "table"))
+
+
+def read_converted(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that ``write_converted`` wrote, also where it had none to write."""
+    return spark.read.schema(_converted_schema()).parquet(folder)
+
+
 def report(converted: DataFrame, keys=("path",)) -> DataFrame:
     """Per staged file: target (upper case), records parsed, loaded and rejected."""
     is_record = F.col("record_no").isNotNull()
@@ -134,19 +154,22 @@ def rejects(converted: DataFrame) -> DataFrame:
     return converted.filter(F.col("record_no").isNotNull() & ~F.col("loaded")).select("path", "record_no", "reason")
 
 
-def create_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
+def create_tables(spark: SparkSession, database: str, location: str | None = None, suffix: str = "") -> None:
     """Creates the database and the seven warehouse tables (Parquet) if missing.
 
-    Each table ends in a ``load_id`` partition column that tells loads apart, so that a
-    load can replace its own rows without touching other loads.
+    Each table ends in the staged file and version a row stems from and a ``load_id`` partition column
+    that tells loads apart, so that a load can replace its own rows without touching other loads.
+    ``suffix`` is added to the tables' names. With ``location``, each table has a folder there.
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     for table in T.TABLE_NAMES:
         cols = ", ".join(f"`{stored}` {ctype}" for _, stored, ctype in warehouse_columns(table))
+        own = f" LOCATION '{location}/{table}{suffix}'" if location else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({cols}, `{LOAD_ID}` string) "
-            f"USING parquet PARTITIONED BY (`{LOAD_ID}`)"
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}{suffix}` "
+            f"({cols}, staged_path string, staged_at timestamp, `{LOAD_ID}` string) "
+            f"USING parquet PARTITIONED BY (`{LOAD_ID}`){own}"
         )
 
 
@@ -167,21 +190,27 @@ def overwrite_partition(rows: DataFrame, table: str, column: str, value: str) ->
         spark.catalog.dropTempView(view)
 
 
-def insert(converted: DataFrame, database: str, load_id: str, tables: list[str] | None = None) -> None:
+def insert(converted: DataFrame, database: str, load_id: str, tables: list[str] | None = None, suffix: str = "") -> None:
     """Inserts the loaded records into their tables, replacing rows of the same load id.
 
-    ``tables`` limits the inserts to the tables a load feeds (all seven by default).
+    ``tables`` limits the inserts to the tables a load feeds (all seven by default); ``suffix`` as in ``create_tables``.
     """
     from ..plans.concurrent import run_all
 
     def job(table):
-        rows = converted.filter((F.col("table") == table) & F.col("loaded")).select(f"{table}_row.*")
-        return lambda: overwrite_partition(rows, f"`{database}`.`{table}`", LOAD_ID, load_id)
+        rows = converted.filter((F.col("table") == table) & F.col("loaded")).select(
+            f"{table}_row.*", *[F.col(name).alias(stored) for stored, name in ORIGIN.items()])
+        return lambda: overwrite_partition(rows, f"`{database}`.`{table}{suffix}`", LOAD_ID, load_id)
 
     run_all(job(table) for table in tables or T.TABLE_NAMES)
 
 
-def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """All rows of a warehouse table, without the load marker."""
+def read_marked(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """All rows of a warehouse table, with the file and load each stems from."""
     spark.catalog.refreshTable(f"`{database}`.`{table}`")
-    return spark.table(f"`{database}`.`{table}`").drop(LOAD_ID)
+    return spark.table(f"`{database}`.`{table}`")
+
+
+def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """All rows of a warehouse table, without the load markers."""
+    return read_marked(spark, database, table).drop(*ORIGIN, LOAD_ID)

@@ -36,6 +36,23 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def child_names(spark: SparkSession, path: str, complete: bool = False) -> list[str]:
+    """Names of what lies in the folder ``path``, if ``complete`` only of folders that a job finished writing."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = hadoop_path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    found = [status.getPath() for status in fs.listStatus(folder)]
+    return [child.getName() for child in found if not complete or fs.exists(hadoop_path(child, "_SUCCESS"))]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Creates an empty file, with the folders above it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True).close()
+
+
 def _free(fs, path: str) -> str:
     """``path``, or the first numbered variant of it that no file has."""
     import pyarrow.fs as pafs
