@@ -26,6 +26,9 @@ from ..functions.values import clean_run_rates, lenient_long, strip_unicode
 CELL_SELECTOR = ("td", "sc-cell", "token")
 RUN_RATE_SELECTOR = ("div", "sc-rr strip", "whole")
 COMMENTARY_SELECTOR = ("div", "sc-comm item", "whole")
+# Selectors for cells, run rates and commentary of each known page layout, the current one first.
+CURRENT_LAYOUT = (CELL_SELECTOR, RUN_RATE_SELECTOR, COMMENTARY_SELECTOR)
+OLDER_LAYOUT = (("td", "score-td", "token"), ("div", "rr-bar top", "whole"), ("div", "comm-line", "whole"))
 
 # Cell positions the player record keeps: first batter 0-5, second batter 8-13,
 # first bowler 16-21, second bowler 26-31.
@@ -87,27 +90,33 @@ def match_details(match: Column) -> Column:
     return F.struct(*[F.try_variant_get(match, f"$.{name}", "variant").alias(name) for name in MATCH_FIELDS])
 
 
-def parse_page(
-    df: DataFrame,
-    cell=CELL_SELECTOR,
-    run_rates=RUN_RATE_SELECTOR,
-    commentary=COMMENTARY_SELECTOR,
-) -> DataFrame:
+def parse_page(df: DataFrame, layouts=(CURRENT_LAYOUT,)) -> DataFrame:
     """Adds the texts the page selectors find and the page checks.
 
-    New columns: ``page_http_ok``, ``cells`` (stripped cell texts in document order),
-    ``run_rates_raw`` and ``commentary`` (first match, unstripped), ``comment_divs`` and
-    ``run_rate_divs`` (match counts).
+    A page is parsed once for all ``layouts`` and read in the first one whose run rates and commentary it
+    has, else in the first. New columns: ``page_http_ok``, ``layout`` (number of the one it is read in), ``cells``
+    (stripped cell texts in document order), ``run_rates_raw`` and ``commentary`` (first match, unstripped),
+    ``comment_divs`` and ``run_rate_divs`` (match counts).
     """
-    found = select_texts("body", {"cells": cell, "rates": run_rates, "comments": commentary})
+    names = ("cells", "rates", "comments")
+    found = select_texts("body", {f"{name}{i}": selector for i, layout in enumerate(layouts)
+                                  for name, selector in zip(names, layout, strict=True)})
+    layout = F.coalesce(*[
+        F.when((F.size(F.col(f"_found.rates{i}")) > 0) & (F.size(F.col(f"_found.comments{i}")) > 0), F.lit(i)) for i in range(len(layouts))
+    ], F.lit(0))
+
+    def texts(name: str) -> Column:
+        return F.get(F.array(*[F.col(f"_found.{name}{i}") for i in range(len(layouts))]), F.col("layout"))
+
     return (
         df.withColumn("_found", found)
         .withColumn("page_http_ok", http_ok("http_status"))
-        .withColumn("cells", F.transform(F.col("_found.cells"), strip_unicode))
-        .withColumn("run_rates_raw", F.get(F.col("_found.rates"), 0))
-        .withColumn("commentary", F.get(F.col("_found.comments"), 0))
-        .withColumn("run_rate_divs", F.size(F.col("_found.rates")).cast("int"))
-        .withColumn("comment_divs", F.size(F.col("_found.comments")).cast("int"))
+        .withColumn("layout", layout)
+        .withColumn("cells", F.transform(texts("cells"), strip_unicode))
+        .withColumn("run_rates_raw", F.get(texts("rates"), 0))
+        .withColumn("commentary", F.get(texts("comments"), 0))
+        .withColumn("run_rate_divs", F.size(texts("rates")).cast("int"))
+        .withColumn("comment_divs", F.size(texts("comments")).cast("int"))
         .drop("_found")
     )
 
@@ -130,12 +139,12 @@ def page_passes() -> Column:
     return F.col("page_http_ok") & F.col("run_rates_raw").isNotNull() & F.col("commentary").isNotNull()
 
 
-def combine_polls(responses: DataFrame, index: int = 1) -> DataFrame:
+def combine_polls(responses: DataFrame, index: int = 1, layouts=(CURRENT_LAYOUT,)) -> DataFrame:
     """One row per poll with both sources parsed, a snapshot where both pass, else a reason.
 
     Output: ``poll_id``, ``captured_at`` (latest of the poll's rows), ``reason`` (null for a
     snapshot), ``match_id``, ``match_details`` (struct of variants), ``player_details``
-    (map), ``run_rates``, ``commentary`` and ``cells`` (count of score cells).
+    (map), ``run_rates``, ``commentary``, ``cells`` (count of score cells) and the page's ``layout``.
     """
     api = parse_api(responses.filter(F.col("source") == "api"), index).select(
         "poll_id", "captured_at",
@@ -146,14 +155,15 @@ def combine_polls(responses: DataFrame, index: int = 1) -> DataFrame:
         F.lit(None).cast("string").alias("run_rates_raw"),
         F.lit(None).cast("string").alias("commentary"),
         F.lit(None).cast("array<string>").alias("cells"),
+        F.lit(None).cast("int").alias("layout"),
     )
-    page = parse_page(responses.filter(F.col("source") == "page")).select(
+    page = parse_page(responses.filter(F.col("source") == "page"), layouts).select(
         "poll_id", "captured_at",
         F.lit(False).alias("has_api"), F.lit(True).alias("has_page"),
         *[F.lit(None).cast("boolean").alias(c) for c in ("api_http_ok", "api_object", "api_status", "api_has_match")],
         F.lit(None).cast("bigint").alias("api_match_id"),
         F.lit(None).cast("string").alias("match_json"),
-        "page_http_ok", "run_rates_raw", "commentary", "cells",
+        "page_http_ok", "run_rates_raw", "commentary", "cells", "layout",
     )
 
     def pick(c):
@@ -165,7 +175,7 @@ def combine_polls(responses: DataFrame, index: int = 1) -> DataFrame:
         F.max("has_api").alias("has_api"),
         F.max("has_page").alias("has_page"),
         *[pick(c) for c in ("api_http_ok", "api_object", "api_status", "api_has_match", "api_match_id",
-                            "match_json", "page_http_ok", "run_rates_raw", "commentary", "cells")],
+                            "match_json", "page_http_ok", "run_rates_raw", "commentary", "cells", "layout")],
     )
     reason = (
         F.when(~(F.col("has_api") & F.col("has_page")), "missing_source")
@@ -186,9 +196,51 @@ def combine_polls(responses: DataFrame, index: int = 1) -> DataFrame:
         clean_run_rates(F.col("run_rates_raw")).alias("run_rates"),
         F.col("commentary"),
         F.size("cells").cast("int").alias("cells"),
+        "layout",
     )
 
 
+def page_match_id(url) -> Column:
+    """The match a score page is about, from its address."""
+    digits = F.regexp_extract(url, r".*-(\d+)/score", 1)
+    return F.when(digits != "", digits.try_cast("long"))
+
+
+def feed_matches(responses: DataFrame) -> DataFrame:
+    """Every match with an id in a passing API response: ``poll_id, position, match_id, match_json, captured_at``."""
+    api = parse_api(responses.filter(F.col("source") == "api")).filter(F.col("api_http_ok") & F.col("api_object") & F.col("api_status"))
+    data = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
+    found = api.select("poll_id", "captured_at", F.posexplode(data).alias("position", "match")).filter(
+        F.coalesce(F.schema_of_variant("match").startswith("OBJECT"), F.lit(False)))
+    return found.select(
+        "poll_id", "captured_at", "position", lenient_long(F.try_variant_get("match", "$.match_id", "string")).alias("match_id"),
+        F.to_json(match_details(F.col("match")), {"ignoreNullFields": "false"}).alias("match_json"),
+    ).filter(F.col("match_id").isNotNull()).dropDuplicates(["poll_id", "position"])
+
+
+def pair_all_matches(responses: DataFrame, within_seconds: int = 600) -> DataFrame:
+    """Every match of the feed with the page about it that was captured nearest in time.
+
+    Pages of any poll serve, at most ``within_seconds`` before or after; ties go to the smaller poll id. Times are
+    cut into spans of that length, so a match meets only the pages of its own span and the two beside it.
+    Output: ``poll_id, position, match_id, match_json, captured_at`` of the match and
+    ``page_poll_id, page_captured_at, player_details, run_rates, commentary`` of its page.
+    """
+    span = F.floor(F.unix_seconds("captured_at") / within_seconds)
+    pages = parse_page(responses.filter(F.col("source") == "page")).filter(page_passes()).select(
+        F.col("poll_id").alias("page_poll_id"), F.col("captured_at").alias("page_captured_at"), page_match_id("url").alias("match_id"),
+        span.alias("span"), player_details(F.col("cells"), F.col("run_rates_raw"), F.col("commentary")).alias("player_details"),
+        clean_run_rates(F.col("run_rates_raw")).alias("run_rates"), "commentary",
+    ).dropDuplicates(["page_poll_id"])
+    matches = feed_matches(responses)
+    apart = F.abs(F.unix_micros("captured_at") - F.unix_micros("page_captured_at"))
+    near = matches.select("poll_id", "position", "match_id", "captured_at", F.explode(F.array(span - 1, span, span + 1)).alias("span")).join(
+        pages, ["match_id", "span"]).filter(apart <= within_seconds * 1_000_000)
+    page = F.struct("page_poll_id", "page_captured_at", "player_details", "run_rates", "commentary")
+    nearest = near.groupBy("poll_id", "position").agg(F.min_by(page, F.struct(apart, "page_poll_id")).alias("page"))
+    return matches.join(nearest, ["poll_id", "position"]).select(*matches.columns, "page.*")
+
+
 def snapshot_json(polls: DataFrame) -> Column:
     """The landed snapshot line: ``{"match_details": {...}, "player_details": {...}}``."""
     return F.concat(

@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.html import select_texts
 from ..functions.values import lenient_long, strip_unicode, utc_date, utc_floor
 from ..operators import capture as C
+from ..operators import feed as FD
 from ..operators.capture import http_ok
-from ..functions.snapshot import MATCH_FIELDS
+from ..functions.snapshot import MATCH_FIELDS, match_id, with_snapshot
 from ..session import run_dir
 from ..sources.feed import poll_responses
+from ..streaming.files import folder_exists, write_named
 
 PENDING = "landing/pending/"
 
@@ -30,17 +32,38 @@ def land_snapshots(responses: DataFrame, out: str, landed_at: datetime | None =
     Overwrites ``out``, so a rerun replaces its own output. Polls in ``known_polls(poll_id)``
     are left out.
     """
-    landed_at = landed_at or datetime.now(timezone.utc)
     polls = C.combine_polls(responses, index)
     if known_polls is not None:
         polls = polls.join(known_polls, "poll_id", "left_anti")
+    _write_polls(polls, out, landed_at)
+
+
+def recover_snapshots(responses: DataFrame, out: str, landed_at: datetime | None = None, index: int = 1,
+                      layouts=(C.CURRENT_LAYOUT, C.OLDER_LAYOUT)) -> None:
+    """Captures the polls whose pages do not have the first of ``layouts`` but a later one.
+
+    Writes them as ``land_snapshots`` does, with the polls that stay rejected. Polls that yield a snapshot
+    in the first layout are left out.
+    """
+    polls = C.combine_polls(responses, index, layouts)
+    _write_polls(polls.filter(F.col("reason").isNotNull() | (F.col("layout") > 0)), out, landed_at)
+
+
+def _landing_columns(snapshot: DataFrame, landed_at: datetime | None) -> dict[str, Column]:
+    """Name, landing time and text under which a snapshot lands."""
+    return {
+        "file_name": F.concat(F.lit(PENDING), C.snapshot_file_name("captured_at")),
+        "landed_at": F.lit(landed_at or datetime.now(timezone.utc)).cast("timestamp"),
+        "line": C.snapshot_json(snapshot),
+    }
+
+
+def _write_polls(polls: DataFrame, out: str, landed_at: datetime | None) -> None:
     good = F.col("reason").isNull()
     rows = polls.select(
         F.when(good, "snapshot").otherwise("rejected").alias("outcome"),
         "poll_id", "captured_at", "reason",
-        F.when(good, F.concat(F.lit(PENDING), C.snapshot_file_name("captured_at"))).alias("file_name"),
-        F.when(good, F.lit(landed_at).cast("timestamp")).alias("landed_at"),
-        F.when(good, C.snapshot_json(polls)).alias("line"),
+        *[F.when(good, value).alias(name) for name, value in _landing_columns(polls, landed_at).items()],
         F.when(good, F.col("cells")).alias("cell_count"),
     )
     rows.write.mode("overwrite").partitionBy("outcome").parquet(out)
@@ -60,6 +83,38 @@ def read_rejected(spark: SparkSession, out: str) -> DataFrame:
     return rejected.select("poll_id", "captured_at", "reason")
 
 
+def write_snapshot_files(landed: DataFrame, folder: str) -> None:
+    """Writes landed snapshots as JSON files under ``folder``, one for each capture second.
+
+    Snapshots of one second share the file ``snap_<second>.json``, in order of capture time and poll.
+    """
+    named = landed.withColumn("file_name", F.regexp_extract("file_name", "[^/]*$", 0))
+    write_named(named, folder, "captured_at", "poll_id")
+
+
+def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, place, line`` of all snapshots in files under ``folder``, with their place in the file."""
+    if not folder_exists(spark, folder):
+        return spark.createDataFrame([], "file_name string, place int, line string")
+    texts = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
+    return texts.select(F.col("_metadata.file_name").alias("file_name"), F.posexplode(F.split("value", "\n")).alias("place", "line")).filter(
+        F.col("line") != "")
+
+
+def responses_to_scoreboard(spark: SparkSession, root: str) -> DataFrame:
+    """Each match's latest score after a capture, from nothing but the snapshot files that it landed."""
+    work = run_dir(spark, "responses_to_scoreboard")
+    polls, folder = os.path.join(work, "polls"), os.path.join(work, PENDING)
+    land_snapshots(poll_responses(spark, root), polls)
+    write_snapshot_files(read_landed(spark, polls), folder)
+    found = with_snapshot(read_snapshot_files(spark, folder)).withColumn("match_id", match_id()).filter("match_id is not null")
+    # Names sort by capture time, and lines of one file by time and poll.
+    last = F.max_by(F.struct("file_name", *FD.team_state("a"), *FD.team_state("b")), F.struct("file_name", "place"))
+    return found.groupBy("match_id").agg(F.count(F.lit(1)).alias("snapshots"), last.alias("last")).select("match_id", "snapshots", "last.*").select(
+        "match_id", "snapshots", F.col("file_name").alias("last_file"), "team_a", "team_a_runs", "team_a_wickets", "team_b", "team_b_runs",
+        "team_b_wickets", FD.leader(F.col("team_a"), F.col("team_a_runs"), F.col("team_b"), F.col("team_b_runs")).alias("leader"))
+
+
 def capture_reject_rows(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine a capture writes: each poll without a snapshot, its last capture time and reason."""
     out = os.path.join(run_dir(spark, "capture"), "polls")
@@ -75,6 +130,10 @@ def capture_to_snapshots(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or os.path.join(run_dir(spark, "capture"), "polls")
     land_snapshots(poll_responses(spark, root), out)
+    return _landed_snapshots(spark, out)
+
+
+def _landed_snapshots(spark: SparkSession, out: str) -> DataFrame:
     snap = F.from_json("line", "match_details map<string,string>, player_details map<string,string>")
     return read_landed(spark, out).select(
         "poll_id", "captured_at",
@@ -85,6 +144,31 @@ def capture_to_snapshots(spark: SparkSession, root: str, out: str | None = None)
     )
 
 
+def recover_rejected_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots of the polls that a capture rejects because their page has the older layout.
+
+    They land like those of ``capture_to_snapshots``; returns one row per recovered poll, of the same form.
+    """
+    out = os.path.join(run_dir(spark, "recover"), "polls")
+    recover_snapshots(poll_responses(spark, root), out)
+    return _landed_snapshots(spark, out)
+
+
+def capture_all_matches(spark: SparkSession, root: str, within_seconds: int = 600) -> DataFrame:
+    """Lands a snapshot of every match in the score feed, each with the page about it nearest in time.
+
+    Returns one row per landed snapshot: the match's ``poll_id, position`` in the feed and ``match_id``, and
+    its page's ``page_poll_id, page_captured_at, run_rates, commentary``.
+    """
+    out = os.path.join(run_dir(spark, "capture_all"), "matches")
+    pairs = C.pair_all_matches(poll_responses(spark, root), within_seconds)
+    pairs.select(
+        "poll_id", F.col("position").cast("int").alias("position"), "match_id", "page_poll_id", "page_captured_at", "run_rates", "commentary",
+        *[value.alias(name) for name, value in _landing_columns(pairs, None).items()],
+    ).write.parquet(out)
+    return spark.read.parquet(out).drop("file_name", "landed_at", "line")
+
+
 def reject_failed_records(spark: SparkSession, root: str) -> DataFrame:
     """One reason for every poll that yields no snapshot."""
     polls = C.combine_polls(poll_responses(spark, root))
@@ -185,8 +269,7 @@ def api_page_mismatch(spark: SparkSession, root: str) -> DataFrame:
         "poll_id", F.col("match_id").alias("api_match_id"))
     page_ids = (
         responses.filter(F.col("source") == "page")
-        .select("poll_id", F.regexp_extract("url", r".*-(\d+)/score", 1).alias("digits"))
-        .select("poll_id", F.when(F.col("digits") != "", F.col("digits").try_cast("long")).alias("page_match_id"))
+        .select("poll_id", C.page_match_id("url").alias("page_match_id"))
         .groupBy("poll_id").agg(F.max("page_match_id").alias("page_match_id"))
     )
     joined = snapshots.join(page_ids, "poll_id", "left")

@@ -5,7 +5,8 @@ Each step hands the next one files in a folder, as the deployed pipeline does:
 
 1. capture: responses become snapshots (rejected polls are kept with a reason); polls that
    an earlier cycle captured are left out, so running again over the same responses adds nothing;
-2. land: a checkpointed stream writes captured snapshots as JSON lines under ``landing/pending``;
+2. land: a checkpointed stream writes captured snapshots under ``landing/pending``, as files of JSON lines
+   that carry the capture time in their names;
 3. transform: a checkpointed stream turns pending snapshots into the seven tables, as
    CSV files in the stage folders, and archives what it consumed to ``landing/done``;
 4. load: seven checkpointed streams, one per table's stage folder, load newly staged
@@ -44,11 +45,11 @@ def _captured_polls(spark: SparkSession, captures: str) -> DataFrame | None:
 
 
 def _land(spark: SparkSession, captures: str, pending: str, checkpoint: str) -> None:
-    """Writes snapshots not yet landed under ``pending``; an interrupted batch is written anew."""
+    """Writes snapshots not yet landed under ``pending``, in files named by capture time; an interrupted batch is written anew."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").text(os.path.join(pending, f"batch_{batch_id}"))
+        CP.write_snapshot_files(batch, os.path.join(pending, f"batch_{batch_id}"))
 
-    rows = spark.readStream.schema("line string").option("recursiveFileLookup", True).parquet(captures)
+    rows = spark.readStream.schema("poll_id bigint, captured_at timestamp, file_name string, line string").option("recursiveFileLookup", True).parquet(captures)
     (rows.filter(F.col("line").isNotNull()).writeStream.foreachBatch(write)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 

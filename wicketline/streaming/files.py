@@ -8,7 +8,10 @@ is reached through ``pyarrow.fs``, which serves local folders, HDFS and cloud st
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,18 +57,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def _free(fs, path: str) -> str:
-    """``path``, or the first numbered variant of it that no file has."""
+    """``path``, or the same name in the first numbered folder beside it that has no such file."""
     import pyarrow.fs as pafs
 
     folder, _, name = path.rpartition("/")
     found, n = path, 0
     while fs.get_file_info(found).type != pafs.FileType.NotFound:
         n += 1
-        found = f"{folder}/{n}-{name}"
+        found = f"{folder}/{n}/{name}"
     return found
 
 
-def _move_batches(batches, source_root: str, target_root: str):
+def _move_batches(batches, source_root: str, target_root: str, set_apart: bool):
     import pyarrow.fs as pafs
 
     src_root, dst_root = as_uri(source_root).rstrip("/"), as_uri(target_root).rstrip("/")
@@ -84,10 +87,11 @@ def _move_batches(batches, source_root: str, target_root: str):
                 if info.type == pafs.FileType.NotFound:
                     error = "missing"
                 elif info.mtime_ns // 1_000_000 != modified_at:
-                    folder, _, name = src_path.rpartition("/")
-                    fs.create_dir(f"{folder}/landed-{info.mtime_ns}", recursive=True)
-                    fs.move(src_path, f"{folder}/landed-{info.mtime_ns}/{name}")
                     error = "landed again"
+                    if set_apart:
+                        folder, _, name = src_path.rpartition("/")
+                        fs.create_dir(f"{folder}/landed-{info.mtime_ns}", recursive=True)
+                        fs.move(src_path, f"{folder}/landed-{info.mtime_ns}/{name}")
                 else:
                     dst_path = _free(fs, dst_path)
                     fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
@@ -99,18 +103,53 @@ def _move_batches(batches, source_root: str, target_root: str):
         yield pd.DataFrame(rows, columns=["path", "target", "moved", "error"])
 
 
-def move_files(paths: DataFrame, source_root: str, target_root: str) -> DataFrame:
+def move_files(paths: DataFrame, source_root: str, target_root: str, set_apart: bool = True) -> DataFrame:
     """Moves each ``path`` from under ``source_root`` to the same place under ``target_root``.
 
     ``modified_at`` is the time of the version that was read. A file with another time landed
-    later under the same name and has not been read: it goes to a new folder beside it, for the
-    stream to find. A file already in the archive is never overwritten.
+    later under the same name and has not been read: it goes to a new folder beside it, for a
+    stream that reads each path once to find, or stays where it is without ``set_apart``. A file already in the archive is never overwritten.
     Returns one row per path with ``moved`` and ``error`` (``missing`` when it was already
     gone, as after an earlier partial run). Lazy: nothing moves until the result is used.
     """
     by_value(__name__)
 
     def run(batches):
-        return _move_batches(batches, source_root, target_root)
+        return _move_batches(batches, source_root, target_root, set_apart)
 
     return paths.select(F.col("path").cast("string"), F.unix_millis("modified_at").alias("modified_at")).distinct().mapInPandas(run, MOVE_SCHEMA)
+
+
+def write_named(lines: DataFrame, folder: str, *order: str) -> None:
+    """Writes ``lines(file_name, line)`` as text files named by ``file_name`` under ``folder``.
+
+    A file holds all lines of its name, sorted by the columns ``order``. It is written under a hidden name and then
+    renamed, so readers see whole files only, and a task that runs again replaces its files by equal ones.
+    """
+    by_value(__name__)
+    root = as_uri(folder).rstrip("/")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.fs as pafs
+
+        store, target = pafs.FileSystem.from_uri(root)
+        name, file = None, None
+
+        def finish() -> None:
+            if file is not None:
+                file.close()
+                store.move(f"{target}/.{name}", f"{target}/{name}")
+
+        store.create_dir(target, recursive=True)
+        for batch in batches:
+            for own, line in zip(batch["file_name"], batch["line"], strict=True):
+                if own.as_py() != name:
+                    finish()
+                    name = own.as_py()
+                    file = store.open_output_stream(f"{target}/.{name}")
+                file.write(line.as_py().encode() + b"\n")
+            yield batch.slice(0, 0).select(["file_name"])
+        finish()
+
+    rows = lines.repartition("file_name").sortWithinPartitions("file_name", *order).select("file_name", "line")
+    rows.mapInArrow(write, "file_name string").write.format("noop").mode("overwrite").save()
