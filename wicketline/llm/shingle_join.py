@@ -29,10 +29,10 @@ by_value(corpus.__name__)
 
 #: Orders that a pair must pass, the first by rarity and the others by different hashes.
 ORDERS = 3
-#: Documents of a family that meet in one task; larger families are compared block by block.
-BLOCK = 1_500
+#: Documents and shingles in a block of a family. Larger families are compared block by block, two in a task.
+BLOCK, BLOCK_SHINGLES = 1_500, 1_000_000
 #: Words whose hash a task remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 300_000
 
 
 class Shingler:
@@ -182,7 +182,9 @@ def join(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     single = large.join(corpus.short(copies.select("doc_id")), "doc_id", "left_anti")
     repeated = large.join(corpus.short(copies.filter("doc_id = class").select("doc_id")), "doc_id", "left_semi")
     members = corpus.saved(families(single.unionByName(repeated.dropDuplicates(["doc_id"])).filter("doc_id is not null")), "shingle_join")
-    blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    sizes = rows.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    blocks = members.join(sizes, "doc_id").groupBy("family").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = corpus.saved(members.select(
