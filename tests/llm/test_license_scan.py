@@ -31,7 +31,7 @@ def test_expressions(expression, names, grade):
     assert license_scan.evaluate(expression) == (names, pytest.approx(grade))
 
 
-@pytest.mark.parametrize("expression", ["", "MIT OR", "(MIT", "MIT)", "MIT Apache", "OR MIT", "()"])
+@pytest.mark.parametrize("expression", ["", "MIT OR", "(MIT", "MIT)", "MIT Apache", "OR MIT", "()", "MIT,", "MIT, Apache-2.0"])
 def test_malformed_expressions(expression):
     assert license_scan.evaluate(expression) is None
 

@@ -96,6 +96,8 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
             if token in ("*/", "-->"):  # the end of a comment that holds the tag
                 break
             return None
+        elif not re.fullmatch(r"[a-z0-9.+-]+", token):
+            return None
         else:
             values.append(({token.rstrip("+")}, grade(token)))
             wants_value = False
