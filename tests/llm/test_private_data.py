@@ -1,4 +1,7 @@
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from wicketline.llm import private_data
 
@@ -58,3 +61,21 @@ def test_masked(spark):
 
 def test_empty_table(spark):
     assert private_data.find(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_one_text_with_very_many_identifiers(spark):
+    """Also checks places and masking against a plain loop, in a text of made-up words."""
+    words = [f"é{n}x{n * 7919 % 100_003}" if n % 3 else f"u{n}@b{n % 97}.org" for n in range(160_000)]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    start = time.monotonic()
+    row = docs.select(private_data.base_spans(F.col("text"), "email").alias("spans"), "text").select(
+        "spans", private_data.masked(F.col("text"), F.col("spans")).alias("masked"),
+        F.size(private_data.matches(F.col("text"), private_data.CANDIDATE)).alias("candidates")).first()
+    assert time.monotonic() - start < 60
+    places, at = [], 0
+    for word in words:
+        if "@" in word:
+            places.append((at, at + len(word)))
+        at += len(word) + 1
+    assert [(s["start"], s["stop"]) for s in row["spans"]] == places and row["candidates"] == len(words)
+    assert row["masked"] == " ".join("<email>" if "@" in word else word for word in words)

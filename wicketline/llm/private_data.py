@@ -40,6 +40,7 @@ NAME = r"^([A-Za-z_]{2,40}[=:])"
 TURNS, SUPPORT, CONFIDENCE = 3, 5, 0.8
 
 SPANS = "array<struct<kind:string,start:int,stop:int>>"
+PLACED = "array<struct<after:int,start:int,stop:int,kind:string>>"
 MATCHES = "array<struct<match:string,before:string,start:int,stop:int>>"
 
 
@@ -66,13 +67,38 @@ def valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def in_blocks(items: Column, found: str, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step`` finds in an array of items, going through them with a place ``at`` in the text.
+
+    ``step`` takes a state of ``at`` and ``found``, an array of type ``found``, and an item. The results come in blocks.
+    Adding to an array copies it, so one array for a text with very many items would take time by their square.
+    """
+    empty = F.array().cast(found)
+
+    def through(items: Column) -> Column:
+        most = F.greatest(F.ceil(F.sqrt(F.size(items))).cast("int"), F.lit(50))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{found}>").alias("blocks"))
+        return F.aggregate(
+            F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), most), start,
+            lambda done, first: F.aggregate(
+                F.slice(items, first, most), F.struct(done["at"].alias("at"), empty.alias("found")), step,
+                lambda block: F.struct(block["at"].alias("at"), F.concat(done["blocks"], F.array(block["found"])).alias("blocks"))),
+            lambda done: done["blocks"])
+
+    return bound(items, through)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches with their places in code points and the last characters before each."""
-    found = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
-    # What lies between matches: one part more than there are matches, in the same order.
-    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-    pairs = F.zip_with(found, gaps, lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(MATCHES).alias("found"))
+    def with_gaps(found: Column) -> Column:
+        # What lies between matches: one part more than there are matches, in the same order.
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        return F.zip_with(found, gaps, lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.char_length(pair["gap"])
@@ -81,7 +107,8 @@ def matches(text: Column, pattern: str) -> Column:
                        begin.alias("start"), stop.alias("stop"))
         return F.struct(stop.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
 
-    return F.aggregate(pairs, start, step, lambda state: state["found"])
+    found = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
+    return F.flatten(in_blocks(bound(found, with_gaps), MATCHES, step))
 
 
 def base_spans(text: Column, kind: str) -> Column:
@@ -158,15 +185,24 @@ def find(docs: DataFrame) -> DataFrame:
 def masked(text: Column, found: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; of overlapping spans the first counts."""
     ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(state: Column, span: Column) -> Column:
-        kept = F.substr(text, state["at"] + 1, span["start"] - state["at"])
-        return F.when(span["start"] < state["at"], state).otherwise(F.struct(
-            span["stop"].alias("at"), F.concat(state["text"], kept, F.lit("<"), span["kind"], F.lit(">")).alias("text")))
-
-    done = F.aggregate(ordered, start, step, lambda s: F.concat(s["text"], F.substr(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(found) > 0, done).otherwise(text)
+        one = F.struct(state["at"].alias("after"), span["start"].alias("start"), span["stop"].alias("stop"), span["kind"].alias("kind"))
+        return F.when(span["start"] < state["at"], state).otherwise(
+            F.struct(span["stop"].alias("at"), F.concat(state["found"], F.array(one)).alias("found")))
+
+    def replaced(block: Column) -> Column:
+        # Places are counted from the start of a text, so each block is cut out once and its spans within it.
+        begin = F.element_at(block, 1)["after"]
+        return bound(F.substr(text, begin + 1, F.element_at(block, -1)["stop"] - begin), lambda part: F.array_join(F.transform(
+            block, lambda s: F.concat(F.substr(part, s["after"] - begin + 1, s["start"] - s["after"]), F.lit("<"), s["kind"], F.lit(">"))), ""))
+
+    def whole(blocks: Column) -> Column:
+        last = F.element_at(F.element_at(blocks, -1), -1)["stop"]
+        return F.concat(F.array_join(F.transform(blocks, replaced), ""), F.substr(text, last + 1, F.length(text)))
+
+    kept = F.filter(in_blocks(ordered, PLACED, step), lambda block: F.size(block) > 0)
+    return F.when(F.size(found) > 0, bound(kept, whole)).otherwise(text)
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
