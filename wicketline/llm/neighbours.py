@@ -6,7 +6,8 @@ differ in at most ``r`` bits, then by the pigeonhole principle they differ in at
 substring; probing all four indexes that far retrieves every code within ``r``. What is found is
 ranked by the exact cosine of the original vectors.
 
-The radius is measured on the sample, so that it covers the wanted share of true neighbours.
+The radius is measured: some of the queries are compared with every vector, and it is set to cover the wanted
+share of their true neighbours. Queries may differ from most vectors, so these could not stand in for them.
 Vectors are indexed in blocks and searched with blocks of queries, each pair of blocks by a task.
 """
 
@@ -26,7 +27,7 @@ by_value(__name__)
 by_value(corpus.__name__)
 
 BITS, TABLES = 64, 4
-#: Vectors to learn the rotation from, those of them that measure the radius, and the share of true neighbours to cover.
+#: Vectors to learn the rotation from, queries that measure the radius, and the share of true neighbours to cover.
 SAMPLE, TRIALS, COVER = 20_000, 500, 0.97
 TURNS = 25
 INDEX_BLOCK, QUERY_BLOCK = 16_384, 2_048
@@ -40,8 +41,8 @@ class Codes:
     radius: int = 0
 
     @classmethod
-    def learn(cls, vectors: np.ndarray, k: int, seed: int = 7) -> Codes:
-        """Turns the principal axes so that signs lose least, then measures the radius."""
+    def learn(cls, vectors: np.ndarray, seed: int = 7) -> Codes:
+        """Turns the principal axes so that signs lose least."""
         random = np.random.default_rng(seed)
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         mean = unit.mean(axis=0)
@@ -53,16 +54,7 @@ class Codes:
         for _ in range(TURNS):
             left, _, right = np.linalg.svd(np.sign(projected @ turn).T @ projected)
             turn = (left @ right).T
-        codes = cls(mean, axes @ turn)
-        bits = codes.encode(unit)
-        trials = random.permutation(len(unit))[:TRIALS]
-        scores = unit[trials] @ unit.T
-        scores[np.arange(len(trials)), trials] = -2
-        near = np.argsort(-scores, axis=1)[:, : min(k, len(unit) - 1)]
-        if near.size:
-            apart = np.bitwise_count(bits[trials][:, None] ^ bits[near])
-            codes.radius = int(np.ceil(np.quantile(apart, COVER)))
-        return codes
+        return cls(mean, axes @ turn)
 
     def encode(self, unit: np.ndarray) -> np.ndarray:
         """One 64-bit number for each vector."""
@@ -110,6 +102,33 @@ def numbers(count: int) -> Column:
     return F.sequence(F.lit(0), F.lit(count - 1))
 
 
+def radius(vectors: DataFrame, queries: DataFrame, codes: Codes, k: int) -> int:
+    """In how many bits codes may differ to cover the wanted share of the true ``k`` nearest of ``TRIALS`` queries."""
+    names, points = matrix(queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS).toArrow())
+    if not len(names):
+        return 0
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    shared = vectors.sparkSession.sparkContext.broadcast((names, points, codes, codes.encode(points)))
+
+    def nearest(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        names, points, codes, asked = shared.value
+        ids, data = matrix(pa.Table.from_batches([batch]))
+        data /= np.linalg.norm(data, axis=1, keepdims=True)
+        scores = points @ data.T
+        scores[names[:, None] == ids] = -2
+        best = np.argpartition(-scores, min(k, len(ids)) - 1, axis=1)[:, :k]
+        apart = np.bitwise_count(asked[:, None] ^ codes.encode(data)[best])
+        found = {"query_id": np.repeat(names, best.shape[1]), "vec_id": ids[best].ravel(),
+                 "score": np.take_along_axis(scores, best, axis=1).ravel(), "apart": apart.ravel().astype(np.int32)}
+        other = found["query_id"] != found["vec_id"]
+        return {name: column[other] for name, column in found.items()}
+
+    found = corpus.map_batches(vectors.select("vec_id", "embedding"), nearest, f"{FOUND}, apart int").dropDuplicates(["query_id", "vec_id"])
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    near = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return int(np.ceil(near.agg(F.percentile("apart", F.lit(COVER))).first()[0] or 0))
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest of ``vectors(vec_id, embedding)`` found for each of ``queries``, itself left out.
 
@@ -127,7 +146,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         return queries.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     vectors, queries = (df.filter(F.size("embedding") == width["width"]) for df in (vectors, queries))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
-    codes = vectors.sparkSession.sparkContext.broadcast(Codes.learn(matrix(sample)[1], k))
+    learned = Codes.learn(matrix(sample)[1])
+    learned.radius = radius(vectors, queries, learned, k)
+    codes = vectors.sparkSession.sparkContext.broadcast(learned)
     blocks = 1 + width["count"] // INDEX_BLOCK
     query_blocks = 1 + queries.count() // QUERY_BLOCK
 
@@ -150,8 +171,10 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema=schema)
 
     schema = corpus.arrow_schema(FOUND)
-    block = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn("asked", F.explode(numbers(query_blocks)))
-    asked = queries.withColumn("asked", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks))).withColumn("block", F.explode(numbers(blocks)))
+    # Both sides need keys of one type, as equal numbers of different types go to different partitions.
+    own_block, own_asked = (F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in (blocks, query_blocks))
+    block = vectors.withColumn("block", own_block).withColumn("asked", F.explode(numbers(query_blocks)))
+    asked = queries.withColumn("asked", own_asked).withColumn("block", F.explode(numbers(blocks)))
     found = (
         block.groupBy("block", "asked").cogroup(asked.groupBy("block", "asked")).applyInArrow(nearest, FOUND)
     )
