@@ -1,6 +1,7 @@
 """Warehouse jobs that survive a stop: incremental loads, rebuilds and the removal of replaced versions."""
 
 import os
+import time
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -104,3 +105,23 @@ def test_rows_of_replaced_versions_go(spark, files, scratch_dir, monkeypatch):
         assert rows_by_path(spark, database) == Counter(LOADED)
         assert found["stage/batsmen_data/a.csv"] == ("BATSMEN", 2, 0, 2)
         assert {path: row[3] for path, row in found.items()} == LOADED
+
+
+def test_partitions_of_one_table_are_replaced_one_after_another(spark, scratch_dir, monkeypatch):
+    L.create_tables(spark, "replaced_many", os.path.join(scratch_dir, "warehouse"))
+    changed = [(table, f"load{n}") for table in ("batsmen", "bowler") for n in range(3)]
+    spark.createDataFrame(changed, "table string, load_id string").write.parquet(f"{scratch_dir}/run/changed")
+    for table in ("batsmen", "bowler"):
+        spark.table(f"replaced_many.{table}").write.parquet(f"{scratch_dir}/run/kept/{table}")
+    writing, done = set(), []
+
+    def overwrite(rows, table, column, value):
+        assert table not in writing
+        writing.add(table)
+        time.sleep(0.5)
+        writing.remove(table)
+        done.append((table.split("`")[3], value))
+
+    monkeypatch.setattr(L, "overwrite_partition", overwrite)
+    warehouse._put_in_place(spark, "replaced_many", f"{scratch_dir}/run")
+    assert sorted(done) == changed

@@ -47,12 +47,19 @@ def column_fill(spark: SparkSession, database: str) -> DataFrame:
 
 def _put_in_place(spark: SparkSession, database: str, folder: str) -> None:
     """Replaces load partitions by the rows kept of them in ``folder``; doing it again changes nothing."""
-    def job(table: str, load_id: str):
+    def job(table: str, load_ids: list[str]):
         rows = spark.read.schema(spark.table(f"`{database}`.`{table}`").schema).parquet(os.path.join(folder, "kept", table))
-        return lambda: L.overwrite_partition(rows.filter(F.col(L.LOAD_ID) == load_id).drop(L.LOAD_ID), f"`{database}`.`{table}`", L.LOAD_ID, load_id)
+
+        def replace() -> None:
+            # Writes into one table share its folder for unfinished files, so they must not overlap.
+            for load_id in load_ids:
+                L.overwrite_partition(rows.filter(F.col(L.LOAD_ID) == load_id).drop(L.LOAD_ID), f"`{database}`.`{table}`", L.LOAD_ID, load_id)
+
+        return replace
 
     changed = spark.read.schema("table string, load_id string").parquet(os.path.join(folder, "changed"))
-    run_all(job(row["table"], row["load_id"]) for row in changed.toLocalIterator())
+    by_table = changed.groupBy("table").agg(F.sort_array(F.collect_set("load_id")).alias("load_ids"))
+    run_all(job(row["table"], row["load_ids"]) for row in by_table.toLocalIterator())
     create_marker(spark, os.path.join(folder, "closed"))
 
 
