@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -51,3 +52,12 @@ def test_cycle_loads_what_it_transformed_and_a_rerun_adds_nothing(spark, scratch
         assert found == expected
         assert steps["polls_rejected"] == 1 and steps["rows_rejected"] == 0
     assert steps["snapshots_landed"] == 0
+
+
+def test_snapshots_of_an_hour_land_in_one_file(spark, scratch_dir):
+    captures, pending = f"{scratch_dir}/captures", f"{scratch_dir}/pending"
+    rows = [(n, datetime(2025, 12, 1, 10 + n // 3, n, n, tzinfo=timezone.utc), f"landing/pending/{n}.json", str(n)) for n in range(5)]
+    spark.createDataFrame(rows, "poll_id bigint, captured_at timestamp, file_name string, line string").write.parquet(captures)
+    refresh._land(spark, captures, pending, f"{scratch_dir}/checkpoint")
+    found = {path.name: path.read_text().split() for path in Path(pending).rglob("snap_*.json")}
+    assert found == {"snap_2025-12-01_10-00-00.json": ["0", "1", "2"], "snap_2025-12-01_11-00-00.json": ["3", "4"]}

@@ -5,8 +5,9 @@ Each step hands the next one files in a folder, as the deployed pipeline does:
 
 1. capture: responses become snapshots (rejected polls are kept with a reason); polls that
    an earlier cycle captured are left out, so running again over the same responses adds nothing;
-2. land: a checkpointed stream writes captured snapshots under ``landing/pending``, as files of JSON lines
-   that carry the capture time in their names;
+2. land: a checkpointed stream writes captured snapshots under ``landing/pending``, as files of JSON lines, one for
+   each hour of capture and named by it. So the number of files follows the time covered, not the number of polls.
+   The ``captures`` folder keeps each snapshot's own second;
 3. transform: a checkpointed stream turns pending snapshots into the seven tables, as
    CSV files in the stage folders, and archives what it consumed to ``landing/done``;
 4. load: seven checkpointed streams, one per table's stage folder, load newly staged
@@ -25,7 +26,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.values import strip_unicode
+from ..functions.values import strip_unicode, utc_floor
+from ..operators import capture as C
 from ..operators import loads as L
 from ..operators import tables as T
 from ..session import run_dir
@@ -45,9 +47,10 @@ def _captured_polls(spark: SparkSession, captures: str) -> DataFrame | None:
 
 
 def _land(spark: SparkSession, captures: str, pending: str, checkpoint: str) -> None:
-    """Writes snapshots not yet landed under ``pending``, in files named by capture time; an interrupted batch is written anew."""
+    """Writes snapshots not yet landed under ``pending``, in files named by capture hour; an interrupted batch is written anew."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        CP.write_snapshot_files(batch, os.path.join(pending, f"batch_{batch_id}"))
+        hourly = batch.withColumn("file_name", C.snapshot_file_name(utc_floor("captured_at", 3600)))
+        CP.write_snapshot_files(hourly, os.path.join(pending, f"batch_{batch_id}"))
 
     rows = spark.readStream.schema("poll_id bigint, captured_at timestamp, file_name string, line string").option("recursiveFileLookup", True).parquet(captures)
     (rows.filter(F.col("line").isNotNull()).writeStream.foreachBatch(write)
