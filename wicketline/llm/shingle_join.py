@@ -1,10 +1,12 @@
-"""Similarity join of documents on word shingles, by prefix filtering under several orders.
+"""Similarity join of documents on word shingles, by equal parts of their sets and prefix filtering.
 
-Two sets of Jaccard similarity ``t`` or more must share a shingle among the first
-``n - ceil(t * n) + 1`` of each, whatever order all shingles are put in. With rare shingles first,
-few documents share any; those that do form families, and only families are compared. Inside a
-family a pair must share a prefix shingle under every one of several orders before its whole sets
-are compared.
+All shingles are cut into more parts than two similar sets can have differences, so similar sets agree
+on a whole part. Documents that agree on one form families, and only families are compared. A part holds
+several shingles: a phrase that many documents share does not make them a family.
+
+Two sets of Jaccard similarity ``t`` or more also share a shingle among the first
+``n - ceil(t * n) + 1`` of each, whatever order all shingles are put in. Inside a family a pair must
+do so under every one of several orders before its whole sets are compared.
 
 Documents with equal sets are one class from the start. Links are reported as a spanning forest,
 so that a large group of near copies gives one row per document, not one per pair.
@@ -13,6 +15,7 @@ so that a large group of near copies gives one row per document, not one per pai
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,6 +67,43 @@ def prefix_size(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
+class Signer:
+    """Names the parts of a set, so that any two similar sets have a name in common.
+
+    Sizes are cut into bands. Similar sets lie in the same band or in neighbouring ones and meet in the parts of
+    the larger one's, so a set is cut for its own band and for the next.
+    """
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.starts = [1]
+
+    def __call__(self, found: np.ndarray) -> np.ndarray:
+        if not len(found):
+            return found
+        while len(self.starts) < 3 or self.starts[-3] <= len(found):
+            self.starts.append(100 * self.starts[-1] // self.percent + 1)
+        own = bisect_right(self.starts, len(found)) - 1
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found, dtype=np.uint64)])
+        names = []
+        for band in (own, own + 1):
+            most = self.starts[band + 1] - 1
+            differences = 2 * most * (100 - self.percent) // (100 + self.percent)
+            # One part more than differences would do, but a part may be empty. So many more agree than are spare.
+            spare = 1 + differences // 10
+            parts = differences + 1 + spare
+            cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
+            ends = np.concatenate([[0], np.searchsorted(found, cuts), [len(found)]])
+            held = np.flatnonzero(np.diff(ends))
+            name = sums[ends[held + 1]] - sums[ends[held]]
+            name = (name ^ (held.astype(np.uint64) + np.uint64(band << 32))) * np.uint64(0x9E3779B97F4A7C15)
+            names.append(name ^ name >> np.uint64(29))
+            if parts - len(held) > spare:
+                # Sets with more empty parts than that may agree on these alone.
+                names.append(np.array([band], np.uint64))
+        return np.unique(np.concatenate(names))
+
+
 def similar(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """A spanning forest of the links between sets of different blocks, or of all if there is one block."""
     sizes = np.array([len(s) for s in sets])
@@ -111,29 +151,14 @@ def similar(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> Iterato
 
 
 def families(sets: DataFrame) -> DataFrame:
-    """``doc_id, family`` of documents that share a prefix shingle with another, from ``doc_id, first, tokens``.
-
-    The order of shingles: a fixed part of all hashes first, by how many documents have them, then
-    the others by hash. So only that part has to be counted.
-    """
-    postings = sets.select("doc_id", F.explode("tokens").alias("token"))
-    # A shingle that only one document has can link nothing, but takes a place in its prefix.
-    shared = corpus.saved(postings.groupBy("token").count().filter("count > 1"), "shingle_join")
-    places = sets.select("doc_id", (F.col("first") - F.size("tokens")).alias("left"))
-    prefixes = (
-        postings.join(shared, "token").groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list(F.struct("count", "token"))).alias("found"))
-        .join(places, "doc_id")
-        .withColumn("left", F.col("left") + F.size("found"))
-        .filter("left > 0")
-        .select("doc_id", F.explode(F.slice("found", F.lit(1), F.col("left"))).alias("found"))
-        .select("doc_id", "found.token")
-    )
-    prefixes = corpus.saved(prefixes, "shingle_join")
+    """``doc_id, family`` of documents that agree on a part with another, from ``doc_id, parts``."""
+    parts = sets.select("doc_id", F.explode("parts").alias("part"))
     hubs = corpus.saved(
-        prefixes.groupBy("token").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1"), "shingle_join"
+        parts.groupBy("part").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last").select("part", "hub"),
+        "shingle_join",
     )
-    found = components(prefixes.join(hubs, "token").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    edges = corpus.saved(parts.join(hubs, "part").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), "shingle_join")
+    found = components(edges)
     return found.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).unionByName(
         found.select(F.col("component").alias("doc_id"), F.col("component").alias("family")).distinct()
     )
@@ -147,32 +172,29 @@ def join(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     Rows that share a ``doc_id`` count as one document; a null ``doc_id`` stays null.
     """
     texts = docs.select("doc_id", corpus.text_or_empty().alias("text"))
-    # More than the longest prefix, so that there is a choice of rare shingles.
-    counted = np.uint64(min(3 * (100 - percent) // 2 + 3, 100) * (2**64 // 100) - 1)
-    shinglers: list[Shingler] = []
+    tools: list[tuple[Shingler, Signer]] = []
 
     def summarize(batch: pa.RecordBatch) -> dict[str, list]:
-        if not shinglers:
-            shinglers.append(Shingler(words))
-        sizes, firsts, digests, tokens = [], [], [], []
+        if not tools:
+            tools.append((Shingler(words), Signer(percent)))
+        shingle, sign = tools[0]
+        sizes, digests, parts = [], [], []
         for text in batch["text"]:
-            found = shinglers[0](text.as_py())
-            first = prefix_size(len(found), percent)
+            found = shingle(text.as_py())
             sizes.append(len(found))
-            firsts.append(first)
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-            tokens.append(found[: max(first, int(np.searchsorted(found, counted)))].view(np.int64))
-        return {"doc_id": batch["doc_id"], "n_shingles": sizes, "first": firsts, "digest": digests, "tokens": tokens}
+            parts.append(sign(found).view(np.int64))
+        return {"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "parts": parts}
 
     rows = corpus.saved(
-        corpus.map_batches(texts, summarize, "doc_id bigint, n_shingles bigint, first int, digest binary, tokens array<bigint>"),
+        corpus.map_batches(texts, summarize, "doc_id bigint, n_shingles bigint, digest binary, parts array<bigint>"),
         "shingle_join",
     )
     classes = corpus.saved(
         rows.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class")), "shingle_join"
     )
     # A set is most similar to one that holds a single shingle more. Where even that is too little, only equal sets are similar.
-    large = rows.filter(100 * F.col("n_shingles") >= percent * (F.col("n_shingles") + 1)).select("doc_id", "first", "digest", "tokens")
+    large = rows.filter(100 * F.col("n_shingles") >= percent * (F.col("n_shingles") + 1)).select("doc_id", "digest", "parts")
     copies = corpus.saved(
         large.select("doc_id", "digest").join(classes, "digest").groupBy("doc_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("class").alias("class")).filter("rows > 1 or doc_id != class")
