@@ -142,3 +142,9 @@ def test_landing_round_trip(spark, scratch_dir):
 def test_http_ok(spark, status, ok):
     got = spark.createDataFrame([(status,)], "s int").select(C.http_ok("s")).first()[0]
     assert got is ok
+
+
+def test_pages_of_a_batch_keep_their_order_across_portions(spark):
+    pages = spark.range(0, 1201, 1, 1).selectExpr("id", "IF(id % 7 = 0, NULL, concat('<td class=\"a\">', id, '</td>')) AS body")
+    rows = pages.select("id", select_texts("body", {"cells": ("td", "a", "token")})["cells"].alias("cells")).collect()
+    assert {r.id: r.cells for r in rows} == {i: [str(i)] if i % 7 else None for i in range(1201)}
