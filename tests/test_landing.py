@@ -102,3 +102,22 @@ def test_named_files_hold_all_lines_of_their_name_in_order(spark, scratch_dir):
         for name in range(3):
             with open(os.path.join(scratch_dir, "named", f"{name}.txt")) as file:
                 assert file.read().splitlines() == [line for own, _, line in rows if own == f"{name}.txt"]
+
+
+def test_a_backlog_is_listed_once_for_all_its_batches(tmp_path):
+    listings = []
+
+    class Reader(landing.LandedFilesReader):
+        def store(self):
+            listings.append(1)
+            return super().store()
+
+    for i in range(5):
+        (tmp_path / f"{i}.json").write_text("x\n")
+        os.utime(tmp_path / f"{i}.json", (100 - i, 100 - i))
+    reader = Reader(str(tmp_path), 2, [])
+    batches = [[os.path.basename(path) for path in reader.latestOffset()["files"]] for _ in range(3)]
+    assert batches == [["4.json", "3.json"], ["2.json", "1.json"], ["0.json"]]
+    assert len(listings) == 1
+    (tmp_path / "new.json").write_text("x\n")
+    assert [os.path.basename(path) for path in reader.latestOffset()["files"]] == ["new.json"]
