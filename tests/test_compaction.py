@@ -4,6 +4,7 @@ import os
 from datetime import date
 
 from wicketline.streaming import compaction
+from wicketline.streaming.files import for_small_files
 
 # Snapshot files made up for the test, some of them damaged or repeated.
 FILES = {
@@ -48,3 +49,11 @@ def test_lines_survive_and_reruns_change_nothing(spark, scratch_dir, monkeypatch
     put(archive, {"snap_2025-10-02_00-00-00.json": "later"})
     compaction.compact(spark, archive, compacted, aside, target=2)
     assert (date(2025, 10, 2), 2, 2, 8, 2) in {tuple(row) for row in compaction.daily_report(spark, compacted).collect()}
+
+
+def test_a_task_reads_many_small_files(spark, tmp_path):
+    for i in range(400):
+        (tmp_path / f"{i}.json").write_text("x\n")
+    files = compaction.small_files(for_small_files(spark), str(tmp_path))
+    assert files.rdd.getNumPartitions() <= 5
+    assert files.count() == 400

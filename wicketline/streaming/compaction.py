@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from ..functions.snapshot import DONE_PREFIX, capture_time
 from ..functions.values import utc_date
-from .files import child_names, folder_exists, move_files
+from .files import child_names, folder_exists, for_small_files, move_files
 
 TARGET_BYTES = 128 << 20
 MERGED = "source string, file_name string, landed_at timestamp, line string, day date"
 
 
 def small_files(spark: SparkSession, archive: str) -> DataFrame:
-    """``source, file_name, landed_at, line`` of every file in the archive; a closing line feed is no part of the line.
+    """``source, file_name, landed_at, line, length`` of every file in the archive; a closing line feed is no part of the line.
 
     Spark skips files of no bytes at all. They hold no line, and stay in the archive.
     """
@@ -33,7 +33,7 @@ def small_files(spark: SparkSession, archive: str) -> DataFrame:
     line = F.when(ended, F.substr("content", F.lit(1), F.octet_length("content") - 1)).otherwise(F.col("content"))
     return files.select(
         F.col("_metadata.file_path").alias("source"), F.concat(F.lit(DONE_PREFIX), "_metadata.file_name").alias("file_name"),
-        F.col("modificationTime").alias("landed_at"), line.cast("string").alias("line"))
+        F.col("modificationTime").alias("landed_at"), line.cast("string").alias("line"), "length")
 
 
 def merged(spark: SparkSession, compacted: str) -> DataFrame:
@@ -54,10 +54,11 @@ def compact(spark: SparkSession, archive: str, compacted: str, aside: str, targe
     """
     if not folder_exists(spark, archive):
         return
+    spark = for_small_files(spark)
     known = merged(spark, compacted).select("source", "landed_at")
     new = small_files(spark, archive).join(known, ["source", "landed_at"], "left_anti").withColumn("day", utc_date(capture_time("file_name")))
-    # One row per capture day.
-    sizes = new.groupBy("day").agg(F.ceil(F.sum(F.octet_length("line")) / target).alias("parts"))
+    # One row per capture day, from the sizes of files, so that each file is read only once.
+    sizes = new.groupBy("day").agg(F.ceil(F.sum("length") / target).alias("parts"))
     if not sizes.isEmpty():
         part = F.pmod(F.xxhash64("source"), F.greatest("parts", F.lit(1)))
         placed = new.alias("new").join(F.broadcast(sizes.withColumnRenamed("day", "of_day")), F.col("day").eqNullSafe(F.col("of_day")))
