@@ -42,3 +42,11 @@ def test_scorecard_keeps_last_figures_per_innings(spark, scratch_dir):
         (5, 1, 1, "bat", "Ann", 4, 6, None), (5, 1, 1, "bat", "Bea", 7, 9, None),
         (5, 1, 1, "bowl", "Cy", 3, 8, 1), (5, 1, 2, "bat", "Ann", 3, 2, None),
     }
+
+
+def test_scorecard_sorts_snapshots_before_it_divides_them_by_player(spark, scratch_dir):
+    feed(spark, scratch_dir, [({"batting_team": 1}, {"0": "Ann"})])
+    plan = analytics.match_scorecard(spark, scratch_dir)._jdf.queryExecution().optimizedPlan().toString()
+    _, below = plan.split("Generate inline")
+    # One removes repeated lines, the other keeps the last snapshot of each line-up.
+    assert below.count("Aggregate") == 2
