@@ -34,7 +34,7 @@ from ..session import run_dir
 from ..sources.feed import poll_responses
 from ..streaming import feed_streams as FS
 from ..streaming import snapshot_tables as ST
-from ..streaming.files import folder_exists
+from ..streaming.files import folder_exists, for_small_files
 from . import capture as CP
 
 
@@ -76,7 +76,7 @@ def refresh_cycle(spark: SparkSession, responses: DataFrame, root: str, database
         return os.path.join(stage, f"{name}_data", f"{name}_{run_date}", f"batch_id={batch_id}")
 
     batches: list[int] = []
-    query = ST.stream_tables(spark, pending, os.path.join(root, "transform"),
+    query = ST.stream_tables(for_small_files(spark), pending, os.path.join(root, "transform"),
                              os.path.join(root, "_checkpoints", "transform"),
                              archive_dir=os.path.join(root, "landing", "done"),
                              folder_of=folder_of, batches=batches)
