@@ -8,6 +8,8 @@ import pytest
 
 from helpers import data_dir, diff
 from wicketline.functions import values as V
+from wicketline.functions.snapshot import m
+from wicketline.operators import feed as FD
 from wicketline.operators import tables as T
 from wicketline.plans import snapshot_tables as ST
 
@@ -158,3 +160,9 @@ def test_members_decode_on_their_own_when_one_is_malformed(spark):
     batter = tables["batsmen"].first()
     assert (batter["Batsmen_Name"], batter["Runs"], batter["Team_A_Over"]) == ("A Bat", 12, None)
     assert all(v is None for v in tuple(tables["summary"].first())[1:])
+
+
+def test_a_line_is_parsed_once_for_all_columns_and_filters(spark):
+    lines = spark.range(1).selectExpr("string(id) as file_name", "now() as landed_at", "string(id) as line")
+    plan = FD.snapshots(lines, distinct=False).select("match_id", m("team_a"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("StructField(player_details,MapType") == 1
